@@ -8,6 +8,8 @@ folder under the session's shared checkpoint folder unless given a root.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftledger.operators import attribution, campaigns as campaign_ops, feed, quality, sampling, stats
@@ -15,8 +17,12 @@ from liftledger.operators import sessions as session_ops
 from liftledger.operators.joins import lookup_join
 from liftledger.operators.numbering import number_rows
 from liftledger.functions import format_id, parse_id
-from liftledger.plans import reports, spend, summaries
+from liftledger.plans import ingest, maintenance, reports, spend, summaries, views
+from liftledger.settings import scratch_root
+from liftledger.sources.store import TableStore
 from liftledger.sources.tables import InputTables
+from liftledger.streaming import counters
+from liftledger.streaming import ingest as stream_ingest
 
 from pyspark.sql import functions as F
 
@@ -298,3 +304,114 @@ def campaign_spend_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_views(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return reports.reconcile_views(t.campaigns, t.sessions, t.purchases)
+
+
+# Jobs that write --------------------------------------------------------------
+
+def _store(spark: SparkSession, purpose: str, root: str | None) -> TableStore:
+    return TableStore(spark, root or scratch_root(spark, purpose))
+
+
+def _load_given_history(store: TableStore, t: InputTables) -> None:
+    maintenance.load_history(store, t.campaigns, t.sessions, t.purchases)
+
+
+def build_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build campaigns, sessions and orders from the whole feed and plans into a store; return the run summary."""
+    t = _t(spark, data_dir)
+    return ingest.build_history(_store(spark, "history", root), t.visits, t.campaign_plans, t.channels, t.products)
+
+
+def ingest_increment(spark: SparkSession, data_dir: str, day=None, root: str | None = None) -> DataFrame:
+    """Load the stored history into a store, then append the visits received on ``day``.
+
+    ``day`` defaults to the busiest arrival day of the feed.
+    """
+    t = _t(spark, data_dir)
+    store = _store(spark, "increment", root)
+    if not store.exists("sessions"):
+        _load_given_history(store, t)
+    day = day or feed.busiest_arrival_day(t.visits)
+    return ingest.ingest_increment(store, t.visits, t.campaign_plans, t.channels, t.products, day)
+
+
+def ingest_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the stored history into a store, ingest the visit table as a stream, return per-channel totals."""
+    t = _t(spark, data_dir)
+    work = root or scratch_root(spark, "stream-ingest")
+    store = TableStore(spark, f"{work}/store")
+    if not store.exists("sessions"):
+        _load_given_history(store, t)
+    stream_ingest.ingest_stream(spark, data_dir, store, f"{work}/checkpoint", t.campaign_plans, t.channels,
+                                t.products, file_pattern="visits.parquet")
+    return stream_ingest.stream_totals(store)
+
+
+def stream_channel_daily(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Daily visit counts per channel, kept by a streaming query over the visit table."""
+    work = root or scratch_root(spark, "stream-daily")
+    return counters.stream_channel_daily(spark, data_dir, f"{work}/daily", f"{work}/checkpoint",
+                                         file_pattern="visits.parquet")
+
+
+def stream_campaign_reach(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Visits each stored campaign could be credited with, from a streaming query over the visit table."""
+    t = _t(spark, data_dir)
+    work = root or scratch_root(spark, "stream-reach")
+    return counters.stream_campaign_reach(spark, data_dir, t.campaigns, t.channels, f"{work}/daily",
+                                          f"{work}/checkpoint", file_pattern="visits.parquet")
+
+
+def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export campaigns, sessions and purchases as header CSV folders."""
+    t = _t(spark, data_dir)
+    out = out_dir or scratch_root(spark, "csv-export")
+    return maintenance.export_tables_csv(
+        spark, {"campaigns": t.campaigns, "sessions": t.sessions, "purchases": t.purchases}, out)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the stored tables and the four reports as named views; return rows per name."""
+    t = _t(spark, data_dir)
+    return views.register_views(spark, t.campaigns, t.sessions, t.purchases)
+
+
+def register_store_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register views over a table store; call again after an append to see the new rows."""
+    store = TableStore(spark, root)
+    return views.register_views(spark, store.read("campaigns"), store.read("sessions"), store.read("orders"))
+
+
+def dedupe_stored_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the stored history into a store, then keep one row per ID in sessions and purchases."""
+    t = _t(spark, data_dir)
+    store = _store(spark, "repair", root)
+    if not store.exists("sessions"):
+        _load_given_history(store, t)
+    return maintenance.repair_duplicates(store)
+
+
+def quarantine_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write accepted and quarantined visits; return one row per visit_key and reason."""
+    t = _t(spark, data_dir)
+    out = out_dir or scratch_root(spark, "quarantine")
+    return maintenance.write_quarantine(spark, t.visits, t.channels, t.products, out)
+
+
+def read_sessions_range(spark: SparkSession, data_dir: str, first_day=None, last_day=None,
+                        root: str | None = None) -> DataFrame:
+    """Stored sessions of a day range, read from the day-partitioned store.
+
+    The range defaults to the last 30 days of the stored sessions.
+    """
+    t = _t(spark, data_dir)
+    store = _store(spark, "sessions-range", root)
+    if not store.exists("sessions"):
+        _load_given_history(store, t)
+    if first_day is None or last_day is None:
+        last = store.read("sessions").agg(F.max(F.to_date("timestamp")).alias("d")).first()["d"]
+        if last is None:
+            return store.read("sessions")
+        last_day = last_day or last
+        first_day = first_day or (last - datetime.timedelta(days=29))
+    return store.read("sessions", first_day=first_day, last_day=last_day)
