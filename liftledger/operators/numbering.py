@@ -1,12 +1,17 @@
 """Gap-free numbering in a global order, without moving all rows to one task.
 
 An unpartitioned ``row_number()`` sorts every row in a single task. Instead,
-rows are range-partitioned on the order key and sorted within partitions. Each
-row then gets its partition index and position (``monotonically_increasing_id``
-packs both), the result is checkpointed to the shared checkpoint folder so the
-positions cannot change on a retry, and a small table of per-partition row
-counts gives every partition its starting offset. That table has one row per
-partition, so broadcasting it is bounded by the partition count.
+rows are range-partitioned on the order key and sorted within partitions;
+each row is tagged with its partition and position there
+(``monotonically_increasing_id`` packs both), and the tagged rows are written
+once as Parquet under the session's shared checkpoint folder. From then on the
+tags are data, so retries and re-reads cannot change them. A small table of
+per-partition row counts (one row per partition, so its broadcast is bounded
+by the partition count) gives every partition its starting number.
+
+Numbering a subset of the frozen rows (say, the converted sessions) ranks the
+subset by position within each range partition; range partitions hold
+similar numbers of rows, so no window group is larger than one partition.
 """
 
 from __future__ import annotations
@@ -16,10 +21,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftledger.settings import checkpoint_dir
+from liftledger.settings import scratch_root
 
 _POSITION_BITS = 33
-_ROW = "_row_tag"
+ROW_TAG = "_row_tag"
 
 
 def range_sorted(df: DataFrame, order_cols: Sequence[Column | str],
@@ -37,24 +42,22 @@ def range_sorted(df: DataFrame, order_cols: Sequence[Column | str],
 
 
 def freeze_positions(sorted_df: DataFrame) -> DataFrame:
-    """Tag rows with partition and position, then checkpoint so the tags are stable."""
-    checkpoint_dir(sorted_df.sparkSession)
-    tagged = sorted_df.withColumn(_ROW, F.monotonically_increasing_id())
-    return tagged.checkpoint(eager=True)
+    """Tag rows with partition and position, write them once, and read them back."""
+    spark = sorted_df.sparkSession
+    path = scratch_root(spark, "frozen")
+    sorted_df.withColumn(ROW_TAG, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def number_frozen(frozen: DataFrame, offset: int | Column = 0, number_col: str = "number",
                   where: Column | None = None) -> DataFrame:
-    """Number the rows of a frozen frame (optionally only those matching ``where``) 1..n.
-
-    Positions among the selected rows are recomputed on the checkpointed data,
-    whose partitions and row order never change.
-    """
+    """Number the rows of a frozen frame (optionally only those matching ``where``) from offset + 1."""
     rows = frozen if where is None else frozen.where(where)
-    rows = rows.withColumn("_pos_tag", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_pos_tag"), _POSITION_BITS)
-    pos = F.col("_pos_tag").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    rows = rows.withColumn("_part", part).withColumn("_pos", pos)
+    rows = rows.withColumn("_part", F.shiftright(F.col(ROW_TAG), _POSITION_BITS)) \
+        .withColumn("_pos", F.col(ROW_TAG).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
+    if where is not None:
+        rank = F.row_number().over(Window.partitionBy("_part").orderBy("_pos")) - F.lit(1)
+        rows = rows.withColumn("_pos", rank)
     counts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_start"))
@@ -62,11 +65,11 @@ def number_frozen(frozen: DataFrame, offset: int | Column = 0, number_col: str =
     numbered = rows.join(F.broadcast(starts), "_part").withColumn(
         number_col, (offset_col + F.col("_start") + F.col("_pos") + F.lit(1)).cast("bigint")
     )
-    return numbered.drop("_pos_tag", "_part", "_pos", "_start", _ROW)
+    return numbered.drop("_part", "_pos", "_start")
 
 
 def number_rows(df: DataFrame, order_cols: Sequence[Column | str], offset: int | Column = 0,
                 number_col: str = "number", dedupe_on: Sequence[str] | None = None) -> DataFrame:
     """Number rows 1..n (plus offset) in the order of ``order_cols``, which must be unique."""
     frozen = freeze_positions(range_sorted(df, order_cols, dedupe_on))
-    return number_frozen(frozen, offset, number_col)
+    return number_frozen(frozen, offset, number_col).drop(ROW_TAG)
