@@ -350,7 +350,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, root: str | None = None) -
 def stream_channel_daily(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Daily visit counts per channel, kept by a streaming query over the visit table."""
     work = root or scratch_root(spark, "stream-daily")
-    return counters.stream_channel_daily(spark, data_dir, f"{work}/daily", f"{work}/checkpoint",
+    return counters.stream_channel_daily(spark, data_dir, f"{work}/tables", f"{work}/checkpoint",
                                          file_pattern="visits.parquet")
 
 
@@ -358,7 +358,7 @@ def stream_campaign_reach(spark: SparkSession, data_dir: str, root: str | None =
     """Visits each stored campaign could be credited with, from a streaming query over the visit table."""
     t = _t(spark, data_dir)
     work = root or scratch_root(spark, "stream-reach")
-    return counters.stream_campaign_reach(spark, data_dir, t.campaigns, t.channels, f"{work}/daily",
+    return counters.stream_campaign_reach(spark, data_dir, t.campaigns, t.channels, f"{work}/tables",
                                           f"{work}/checkpoint", file_pattern="visits.parquet")
 
 

@@ -38,13 +38,16 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
 
 
 def require_known(df: DataFrame, lookup: DataFrame, key: str, what: str,
-                  only_when: Column | None = None, allow_null: bool = False) -> DataFrame:
-    """Fail the job when a row's ``key`` is absent from ``lookup`` (for rows matching ``only_when``).
+                  only_when: Column | None = None, allow_null: bool = False,
+                  columns: tuple[str, ...] = ()) -> DataFrame:
+    """Join ``columns`` of ``lookup`` onto ``df`` by ``key``, failing the job when a key is absent.
 
-    A null key fails too, unless ``allow_null`` (the row then simply has no match).
+    Only rows matching ``only_when`` are checked. A null key fails too, unless
+    ``allow_null`` (the row then simply has no match). One size-checked join
+    does both the check and the enrichment.
     """
     marker = f"_known_{key}"
-    known = lookup.select(key, F.lit(True).alias(marker)).dropDuplicates([key])
+    known = lookup.select(key, *columns, F.lit(True).alias(marker)).dropDuplicates([key])
     joined = lookup_join(df, known, key, "left")
     missing = F.col(marker).isNull()
     if allow_null:

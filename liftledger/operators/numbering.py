@@ -27,18 +27,35 @@ _POSITION_BITS = 33
 ROW_TAG = "_row_tag"
 
 
+# Target bytes per range partition when sizing a numbering or a table write.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Partition count for ``df`` from Catalyst's size estimate (no job is run).
+
+    Never fewer than ``spark.sql.shuffle.partitions``, so small inputs keep the
+    session's parallelism and large ones get partitions of about ``target_bytes``.
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return max(floor, min(1_000_000, -(-size // target_bytes)))
+
+
 def range_sorted(df: DataFrame, order_cols: Sequence[Column | str],
                  dedupe_on: Sequence[str] | None = None) -> DataFrame:
     """Range-partition on ``order_cols`` and sort within partitions.
 
-    With ``dedupe_on`` (which must contain every order column), one row per key
-    is kept; the range partitioning already clusters the keys, so this adds no
-    second shuffle.
+    With ``dedupe_on``, one row per key is kept first. That aggregation combines
+    copies inside every map task before its shuffle, so even a key repeated for
+    a large share of all rows never gathers its copies in one task; range
+    partitioning alone cannot split a single key.
     """
-    out = df.repartitionByRange(*order_cols)
-    if dedupe_on:
-        out = out.dropDuplicates(list(dedupe_on))
-    return out.sortWithinPartitions(*order_cols)
+    out = df.dropDuplicates(list(dedupe_on)) if dedupe_on else df
+    return out.repartitionByRange(partitions_for(out), *order_cols).sortWithinPartitions(*order_cols)
 
 
 def freeze_positions(sorted_df: DataFrame) -> DataFrame:
