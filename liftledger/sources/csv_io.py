@@ -13,7 +13,7 @@ Reading takes the columns by position against the table's fixed schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,13 +54,11 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str, table: str) -> int:
     """Write ``df`` (in the table's column order) as header CSV under ``path``; returns rows written."""
     ordered = df.select(*schemas.columns(table))
-    seen = Observation(f"csv_rows_{table}")
-    observed = _csv_ready(ordered).observe(seen, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    writer = _csv_ready(ordered).write.mode("overwrite")
     for k, v in _CSV_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(path)
-    return int(seen.get["rows"])
+    return ordered.count()
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
