@@ -32,17 +32,20 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
 def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Partition count for ``df`` from Catalyst's size estimate (no job is run).
+    """Partition count for ``df`` from the size of the inputs it reads (no job is run).
 
-    Never fewer than ``spark.sql.shuffle.partitions``, so small inputs keep the
-    session's parallelism and large ones get partitions of about ``target_bytes``.
+    Sums Catalyst's size of every leaf relation (files scanned, local rows),
+    which tracks the data volume even where join estimates would multiply.
+    Never fewer than ``spark.sql.shuffle.partitions``.
     """
     floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
     except Exception:
         return floor
-    return max(floor, min(1_000_000, -(-size // target_bytes)))
+    known = [b for b in sizes if b < (1 << 60)]
+    return max(floor, min(100_000, -(-sum(known) // target_bytes)))
 
 
 def range_sorted(df: DataFrame, order_cols: Sequence[Column | str],
