@@ -31,21 +31,28 @@ ROW_TAG = "_row_tag"
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Partition count for ``df`` from the size of the inputs it reads (no job is run).
+def input_bytes(df: DataFrame) -> int | None:
+    """Bytes of the inputs a plan reads (files scanned, local rows), from Catalyst; no job is run.
 
-    Sums Catalyst's size of every leaf relation (files scanned, local rows),
-    which tracks the data volume even where join estimates would multiply.
-    Never fewer than ``spark.sql.shuffle.partitions``.
+    Join estimates multiply, so the leaves are summed instead. None when unknown.
     """
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     try:
         leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
         sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
     except Exception:
+        return None
+    if any(b >= (1 << 60) for b in sizes):
+        return None
+    return sum(sizes)
+
+
+def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Partition count of about ``target_bytes`` of input each, never fewer than the shuffle default."""
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = input_bytes(df)
+    if size is None:
         return floor
-    known = [b for b in sizes if b < (1 << 60)]
-    return max(floor, min(100_000, -(-sum(known) // target_bytes)))
+    return max(floor, min(100_000, -(-size // target_bytes)))
 
 
 def range_sorted(df: DataFrame, order_cols: Sequence[Column | str],
@@ -88,8 +95,18 @@ def number_frozen(frozen: DataFrame, offset: int | Column = 0, number_col: str =
     return numbered.drop("_part", "_pos", "_start")
 
 
+# Inputs with at most this many rows (checked with a bounded count) are
+# numbered by one sort in one task.
+SMALL_ROWS = 100_000
+
+
 def number_rows(df: DataFrame, order_cols: Sequence[Column | str], offset: int | Column = 0,
                 number_col: str = "number", dedupe_on: Sequence[str] | None = None) -> DataFrame:
     """Number rows 1..n (plus offset) in the order of ``order_cols``, which must be unique."""
-    frozen = freeze_positions(range_sorted(df, order_cols, dedupe_on))
+    rows = df.dropDuplicates(list(dedupe_on)) if dedupe_on else df
+    offset_col = offset if isinstance(offset, Column) else F.lit(int(offset))
+    if rows.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
+        rank = F.row_number().over(Window.orderBy(*order_cols))
+        return rows.withColumn(number_col, (offset_col + rank).cast("bigint"))
+    frozen = freeze_positions(range_sorted(rows, order_cols))
     return number_frozen(frozen, offset, number_col).drop(ROW_TAG)

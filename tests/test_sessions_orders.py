@@ -100,7 +100,10 @@ def test_overlapping_campaigns_equals_all_pairs_check(spark):
     assert got == want
 
 
-def test_numbering_is_gap_free_in_order(spark):
+@pytest.mark.parametrize("small_rows", [0, 100_000])
+def test_numbering_is_gap_free_in_order(spark, monkeypatch, small_rows):
+    from liftledger.operators import numbering
+    monkeypatch.setattr(numbering, "SMALL_ROWS", small_rows)
     rnd = random.Random(3)
     keys = rnd.sample(range(10**12), 5000)
     df = spark.createDataFrame([(k, k % 13) for k in keys], "k long, g long").repartition(7)
