@@ -65,7 +65,7 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read header CSV by column position against the table's schema.
 
     Any unparsable value fails the read (FAILFAST); a missing path is an error.
-    Required columns are not checked here: see ``assert_required``.
+    Required columns are not checked here; the store checks them before writing.
     """
     reader = spark.read.schema(schemas.SCHEMAS[table]).option("mode", "FAILFAST") \
         .option("enforceSchema", "true").option("multiLine", "true")
