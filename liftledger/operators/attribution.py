@@ -67,19 +67,35 @@ def day_bounds(df: DataFrame, ts_col: str = "timestamp"):
     return (row["lo"], row["hi"]) if row is not None else (None, None)
 
 
+# Campaign windows up to this many days are exploded whole; longer ones are
+# first clipped to the span of the facts, which costs one scan of their dates.
+UNCLIPPED_WINDOW_DAYS = 370
+
+
+def _longest_window(campaigns: DataFrame) -> int:
+    row = campaigns.agg(F.max(F.datediff("end_date", "start_date")).alias("n")).first()
+    return int(row["n"]) if row is not None and row["n"] is not None else 0
+
+
 def attach_candidates(facts: DataFrame, campaigns: DataFrame, channels: DataFrame,
-                      key_col: str, day_col: str = "day", bounds=None,
+                      key_col: str, day_col: str = "day", bounds_from: DataFrame | None = None,
                       broadcast_limit: int = BROADCAST_CANDIDATE_LIMIT) -> DataFrame:
     """Left-join each fact row to the candidate array of its (channel, day).
 
     ``facts`` must carry ``channel``, ``day_col`` and a unique ``key_col``.
-    ``bounds`` is the (first, last) day of the facts, best taken from the raw
-    input before any shuffle. Adds ``candidates`` (null when no campaign is live).
+    Adds ``candidates`` (null when no campaign is live). Windows longer than a
+    year are clipped to the first and last ``timestamp`` of ``bounds_from``
+    (best the raw input, before any shuffle), so an open-ended campaign never
+    explodes into days no fact can have.
     """
-    lo, hi = bounds if bounds is not None else day_bounds(facts.select(F.col(day_col).cast("timestamp_ntz").alias("t")), "t")
-    if lo is None:
-        return facts.withColumn("candidates", F.lit(None).cast(
-            "array<struct<campaign_id:string,discount_pct:double>>"))
+    lo = hi = None
+    if _longest_window(campaigns) > UNCLIPPED_WINDOW_DAYS:
+        source = bounds_from if bounds_from is not None else \
+            facts.select(F.col(day_col).cast("timestamp_ntz").alias("timestamp"))
+        lo, hi = day_bounds(source)
+        if lo is None:
+            return facts.withColumn("candidates", F.lit(None).cast(
+                "array<struct<campaign_id:string,discount_pct:double>>"))
     days = campaign_days(campaigns, channels, lo, hi)
     entries = days.count()
     cands = live_candidates(days).withColumnRenamed("day", day_col)
@@ -103,10 +119,10 @@ def live_count(col: str = "candidates") -> Column:
 
 
 def attribute(visits: DataFrame, campaigns: DataFrame, channels: DataFrame,
-              key_col: str = "visit_key", bounds=None) -> DataFrame:
+              key_col: str = "visit_key", bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``campaign_id`` and ``discount_pct`` (0 without a campaign) to distinct visits."""
     facts = visits.withColumn("_day", F.to_date("timestamp"))
-    joined = attach_candidates(facts, campaigns, channels, key_col, "_day", bounds)
+    joined = attach_candidates(facts, campaigns, channels, key_col, "_day", bounds_from)
     chosen = pick_campaign(F.col(key_col))
     return joined.withColumn("_pick", chosen).select(
         *[c for c in visits.columns],
@@ -117,10 +133,9 @@ def attribute(visits: DataFrame, campaigns: DataFrame, channels: DataFrame,
 
 def match_campaigns(visits: DataFrame, campaigns: DataFrame, channels: DataFrame) -> DataFrame:
     """Every pair of a distinct visit and a campaign live on its day."""
-    bounds = day_bounds(visits)
     distinct = visits.select("visit_key", "channel", "timestamp").dropDuplicates(["visit_key"])
     facts = distinct.withColumn("visit_date", F.to_date("timestamp")).drop("timestamp")
-    joined = attach_candidates(facts, campaigns, channels, "visit_key", "visit_date", bounds)
+    joined = attach_candidates(facts, campaigns, channels, "visit_key", "visit_date", visits)
     return joined.where(F.col("candidates").isNotNull()).select(
         "visit_key", F.explode("candidates").alias("c"), "visit_date"
     ).select("visit_key", "c.campaign_id", "c.discount_pct", "visit_date")
@@ -128,10 +143,9 @@ def match_campaigns(visits: DataFrame, campaigns: DataFrame, channels: DataFrame
 
 def attribution_coverage(visits: DataFrame, campaigns: DataFrame, channels: DataFrame) -> DataFrame:
     """Per channel: visits by number of live campaigns, and campaigns no visit reaches."""
-    bounds = day_bounds(visits)
     distinct = visits.select("visit_key", "channel", "timestamp").dropDuplicates(["visit_key"])
     facts = distinct.withColumn("_day", F.to_date("timestamp")).drop("timestamp")
-    joined = attach_candidates(facts, campaigns, channels, "visit_key", "_day", bounds)
+    joined = attach_candidates(facts, campaigns, channels, "visit_key", "_day", visits)
     paid = channels.select("channel", F.col("is_paid"))
     n_live = live_count()
     per_channel = joined.join(paid, "channel", "left").groupBy("channel").agg(

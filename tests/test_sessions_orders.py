@@ -110,3 +110,14 @@ def test_numbering_is_gap_free_in_order(spark, monkeypatch, small_rows):
     got = {r["k"]: r["n"] for r in number_rows(df, ["g", "k"], 100, "n").collect()}
     want = {k: i + 101 for i, k in enumerate(sorted(keys, key=lambda k: (k % 13, k)))}
     assert got == want
+
+
+def test_open_ended_window_is_clipped_not_exploded(spark):
+    f = fixtures.frames(spark)
+    long_row = ("CMP0005", "email", "Email – long", dt.date(2000, 1, 1), dt.date(2199, 12, 31), 0.05, 10.0, 1.0)
+    campaigns = f["campaigns"].unionByName(spark.createDataFrame([long_row], schemas.CAMPAIGNS))
+    got = {(r["visit_key"], r["campaign_id"]) for r in attribution.match_campaigns(
+        f["visits"], campaigns, f["channels"]).collect()}
+    want = {(k, c) for k, cs in fixtures.EXPECTED_LIVE.items() for c in cs}
+    want |= {(k, "CMP0005") for k in range(1, 8)}
+    assert got == want
