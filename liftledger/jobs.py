@@ -11,12 +11,14 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from liftledger.operators import attribution, campaigns as campaign_ops, feed, quality, sampling, stats
+from liftledger.functions import format_id, parse_id
+from liftledger.operators import attribution, feed, quality, sampling, stats
+from liftledger.operators import campaigns as campaign_ops
 from liftledger.operators import sessions as session_ops
 from liftledger.operators.joins import lookup_join
 from liftledger.operators.numbering import number_rows
-from liftledger.functions import format_id, parse_id
 from liftledger.plans import ingest, maintenance, reports, spend, summaries, views
 from liftledger.settings import scratch_root
 from liftledger.sources.store import TableStore
@@ -24,8 +26,6 @@ from liftledger.sources.tables import InputTables
 from liftledger.streaming import counters
 from liftledger.streaming import ingest as stream_ingest
 
-from pyspark.sql import functions as F
-
 
 def _t(spark: SparkSession, data_dir: str) -> InputTables:
     return InputTables(spark, data_dir)
