@@ -277,6 +277,10 @@ def discount_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.discount_elasticity(_t(spark, data_dir).sessions)
 
 
+def discount_lift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.discount_lift_intervals(_t(spark, data_dir).sessions)
+
+
 def campaign_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return reports.campaign_roas(t.campaigns, t.sessions, t.purchases)

@@ -87,6 +87,41 @@ def discount_elasticity(sessions: DataFrame) -> DataFrame:
     )
 
 
+# Two-sided 95% normal quantile for lift intervals.
+Z_95 = 1.959963984540054
+
+
+def discount_lift_intervals(sessions: DataFrame, z: float = Z_95) -> DataFrame:
+    """95% confidence interval of each discount tier's conversion lift over the zero-discount baseline.
+
+    Uses the log risk ratio: ``se = sqrt(1/c1 - 1/n1 + 1/c0 - 1/n0)`` for c
+    conversions out of n sessions at the tier (1) and at zero discount (0);
+    the interval is ``exp(log(cvr1 / cvr0) +- z * se) - 1``. It is null when
+    either side has no conversions. ``significant`` says whether it excludes 0.
+    """
+    cells = distinct_sessions(sessions.select("session_id", "channel", "discount_pct", "converted")) \
+        .groupBy("channel", "discount_pct").agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count(F.when(F.col("converted"), 1)).alias("conversions"))
+    per_channel = Window.partitionBy("channel")
+    base_n = F.max(F.when(F.col("discount_pct") == 0, F.col("sessions"))).over(per_channel)
+    base_c = F.max(F.when(F.col("discount_pct") == 0, F.col("conversions"))).over(per_channel)
+    t = cells.select("channel", "discount_pct", "sessions", "conversions",
+                     base_n.alias("_n0"), base_c.alias("_c0")).where(F.col("discount_pct") != 0)
+    ok = (F.col("conversions") > 0) & F.col("_c0").isNotNull() & (F.col("_c0") > 0)
+    c1, n1 = F.col("conversions").cast("double"), F.col("sessions").cast("double")
+    c0, n0 = F.col("_c0").cast("double"), F.col("_n0").cast("double")
+    log_rr = F.log((c1 / n1) / (c0 / n0))
+    se = F.sqrt(F.lit(1.0) / c1 - F.lit(1.0) / n1 + F.lit(1.0) / c0 - F.lit(1.0) / n0)
+    out = t.select(
+        "channel", "discount_pct", "sessions", "conversions",
+        F.when(ok, F.exp(log_rr) - 1).alias("lift"),
+        F.when(ok, F.exp(log_rr - F.lit(z) * se) - 1).alias("lift_low"),
+        F.when(ok, F.exp(log_rr + F.lit(z) * se) - 1).alias("lift_high"),
+    )
+    return out.withColumn("significant", (F.col("lift_low") > 0) | (F.col("lift_high") < 0))
+
+
 def campaign_facts(sessions: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per campaign_id: attributed distinct sessions, and distinct orders with revenue and margin."""
     s = distinct_sessions(sessions.select("session_id", "campaign_id")) \
