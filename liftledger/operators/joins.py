@@ -2,7 +2,8 @@
 
 Lookup tables (campaigns, stored sessions used as a key set) grow with the data,
 so they are broadcast only after their row count is checked. Otherwise the join
-shuffles, and rows whose key is null never enter the shuffle: in a left join
+shuffles with salt, so one key holding a large share of the facts is split over
+many tasks, and rows whose key is null never enter the shuffle: in a left join
 they would all hash to the same task.
 """
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Lookup rows a broadcast side may hold.
 BROADCAST_ROW_LIMIT = 1_000_000
+# Salt values a hot key is spread over when a lookup is too large to broadcast.
+SHUFFLE_SALTS = 16
 
 
 def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
@@ -21,17 +24,25 @@ def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
-                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                limit: int = BROADCAST_ROW_LIMIT, salts: int = SHUFFLE_SALTS) -> DataFrame:
     """Join ``facts`` to ``lookup`` on ``key``; ``lookup`` must be unique in ``key``.
 
-    ``how`` is one of left, inner, left_semi, left_anti.
+    ``how`` is one of left, inner, left_semi, left_anti. A lookup within
+    ``limit`` rows is broadcast. A larger one is shuffled with salt: each fact
+    row gets a salt from a hash of the whole row and the lookup is repeated
+    once per salt value, so a key shared by a large share of the facts is
+    spread over ``salts`` tasks. Rows with a null key skip the shuffle.
     """
     if fits_broadcast(lookup, limit):
         return facts.join(F.broadcast(lookup), key, how)
-    if how not in ("left", "left_anti"):
-        return facts.where(F.col(key).isNotNull()).join(lookup, key, how)
+    cols = facts.columns
+    salted = facts.where(F.col(key).isNotNull()).withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts)))
+    spread = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    joined = salted.join(spread, [key, "_salt"], how).drop("_salt")
+    if how in ("inner", "left_semi"):
+        return joined
     nulls = facts.where(F.col(key).isNull())
-    joined = facts.where(F.col(key).isNotNull()).join(lookup, key, how)
     if how == "left":
         return joined.unionByName(nulls, allowMissingColumns=True)
     return joined.unionByName(nulls)

@@ -121,3 +121,16 @@ def test_open_ended_window_is_clipped_not_exploded(spark):
     want = {(k, c) for k, cs in fixtures.EXPECTED_LIVE.items() for c in cs}
     want |= {(k, "CMP0005") for k in range(1, 8)}
     assert got == want
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salted_lookup_join_equals_broadcast(spark, how):
+    from liftledger.operators.joins import lookup_join
+    # Made-up facts: one hot key holds most rows, some keys are null or unknown.
+    facts = spark.createDataFrame([(i, "hot" if i % 4 else ("k%d" % (i % 7) if i % 9 else None)) for i in range(400)],
+                                  "id long, key string")
+    lookup = spark.createDataFrame([("hot", 1.0), ("k1", 2.0), ("k3", 3.0)], "key string, v double")
+    a = lookup_join(facts, lookup, "key", how)
+    b = lookup_join(facts, lookup, "key", how, limit=0)
+    assert sorted(map(tuple, a.select(*a.columns).collect()), key=str) == \
+        sorted(map(tuple, b.select(*a.columns).collect()), key=str)
