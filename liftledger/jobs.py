@@ -413,9 +413,10 @@ def read_sessions_range(spark: SparkSession, data_dir: str, first_day=None, last
     if not store.exists("sessions"):
         _load_given_history(store, t)
     if first_day is None or last_day is None:
-        last = store.read("sessions").agg(F.max(F.to_date("timestamp")).alias("d")).first()["d"]
-        if last is None:
+        stored_days = store.days("sessions")
+        if not stored_days:
             return store.read("sessions")
+        last = stored_days[-1]
         last_day = last_day or last
         first_day = first_day or (last - datetime.timedelta(days=29))
     return store.read("sessions", first_day=first_day, last_day=last_day)

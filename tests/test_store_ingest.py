@@ -154,3 +154,14 @@ def test_views_are_refreshed_after_append(spark):
     assert after["sessions"] == before["sessions"] + added["sessions"]
     assert after["orders"] == before["orders"] + added["orders"]
     assert spark.sql("select count(*) from sessions").first()[0] == after["sessions"]
+
+
+def test_default_range_is_last_thirty_stored_days(spark):
+    import datetime as dt
+
+    folder = data_dir("sf0.001")
+    got = jobs.read_sessions_range(spark, folder, root=_root("default-range"))
+    sessions = InputTables(spark, folder).sessions
+    last = sessions.agg(F.max(F.to_date("timestamp"))).first()[0]
+    want = sessions.where(F.to_date("timestamp").between(last - dt.timedelta(days=29), last))
+    assert _rows(got) == _rows(want)
