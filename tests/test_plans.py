@@ -45,3 +45,20 @@ def test_sessions_build_uses_one_exchange_for_visits(spark):
     plan = _plan(attribute(ranged, t.campaigns, t.channels).orderBy("visit_key"))
     assert plan.count("rangepartitioning(visit_key") == 1
     assert "BroadcastHashJoin" in plan
+
+
+def test_hot_visit_key_is_combined_before_the_shuffle(spark):
+    from liftledger import schemas
+    from liftledger.operators.sessions import build_sessions
+    from tests import fixtures
+
+    f = fixtures.frames(spark)
+    rows = fixtures.visit_rows()
+    # Made-up feed: visit 2 delivered 5,000 times, spread over many partitions.
+    visits = spark.createDataFrame(rows + [rows[1]] * 5000, schemas.VISITS).repartition(16)
+    sessions = build_sessions(visits, f["campaigns"], f["channels"])
+    assert sessions.count() == 9
+    plan = _plan(visits.dropDuplicates(["visit_key"]))
+    partial = plan.index("partial_first")
+    exchange = plan.index("Exchange hashpartitioning(visit_key")
+    assert exchange < partial  # printed top-down: the partial aggregate sits below the exchange
