@@ -101,3 +101,19 @@ def test_batch_days_touched_skips_earlier_deliveries(spark):
     first_day = rows[0][2].date()
     got = {r["visit_day"]: r["visits"] for r in feed.batch_days_touched(visits, first_day).collect()}
     assert got == {first_day: 1}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    folder = data_dir("sf0.001")
+
+    def run():
+        return [sorted(tuple(r) for r in job(spark, folder).collect())
+                for job in (jobs.batch_days_touched, jobs.late_visit_profile, jobs.channel_daily)]
+
+    utc = run()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
