@@ -34,11 +34,13 @@ def _t(spark: SparkSession, data_dir: str) -> InputTables:
 # Attribution --------------------------------------------------------------
 
 def match_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a distinct visit and a campaign live on its day on the same paid channel."""
     t = _t(spark, data_dir)
     return attribution.match_campaigns(t.visits, t.campaigns, t.channels)
 
 
 def attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: visits by number of live campaigns, unmatched paid visits, unreachable campaigns."""
     t = _t(spark, data_dir)
     return attribution.attribution_coverage(t.visits, t.campaigns, t.channels)
 
@@ -57,45 +59,54 @@ def live_campaigns(spark: SparkSession, data_dir: str, channel: str | None = Non
 
 
 def lookup_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored session's campaign discount, flagged when it disagrees or the campaign is unknown."""
     t = _t(spark, data_dir)
     return attribution.lookup_discount(t.sessions, t.campaigns)
 
 
 def overlapping_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-channel campaign pairs whose windows overlap, where attribution must choose."""
     return attribution.overlapping_campaigns(_t(spark, data_dir).campaigns)
 
 
 def live_campaign_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per paid channel and day: live campaigns, their discount range and budget spend."""
     return spend.live_campaign_calendar(_t(spark, data_dir).campaigns)
 
 
 # Sessions and orders -------------------------------------------------------
 
 def build_sessions(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame:
+    """Numbered sessions from the distinct visits, each attributed to at most one live campaign."""
     t = _t(spark, data_dir)
     return session_ops.build_sessions(t.visits, t.campaigns, t.channels, offset)
 
 
 def derive_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One priced order per converted visit, numbered in session order."""
     t = _t(spark, data_dir)
     return session_ops.derive_orders(t.visits, t.campaigns, t.products, t.channels)
 
 
 def with_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List price, category and list value of each converted visit's basket."""
     t = _t(spark, data_dir)
     return session_ops.with_product(t.visits, t.products)
 
 
 def register_campaigns(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame:
+    """Campaign rows from the plans: numbered IDs, labels, end dates, amounts in cents."""
     return campaign_ops.register_campaigns(_t(spark, data_dir).campaign_plans, offset)
 
 
 def union_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored campaigns plus the plans registered after the stored ID mark."""
     t = _t(spark, data_dir)
     return campaign_ops.union_campaigns(t.campaigns, t.campaign_plans)
 
 
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest numeric ID suffix of each stored table and the next ID it would hand out."""
     t = _t(spark, data_dir)
     return campaign_ops.high_water_marks(t.campaigns, t.sessions, t.purchases)
 
@@ -112,36 +123,43 @@ def assign_ids(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame
 # Quality -------------------------------------------------------------------
 
 def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaches of the keys between stored campaigns, sessions and orders, one row per check."""
     t = _t(spark, data_dir)
     return quality.check_integrity(t.campaigns, t.sessions, t.purchases)
 
 
 def idle_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored campaigns that no stored session is attributed to."""
     t = _t(spark, data_dir)
     return quality.idle_campaigns(t.campaigns, t.sessions)
 
 
 def missing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converted stored sessions without an order, for repair."""
     t = _t(spark, data_dir)
     return quality.missing_orders(t.sessions, t.purchases)
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored orders pointing to an unknown session or campaign."""
     t = _t(spark, data_dir)
     return quality.orphan_orders(t.purchases, t.sessions, t.campaigns)
 
 
 def price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored orders breaking a pricing rule, with the first rule they break."""
     t = _t(spark, data_dir)
     return quality.price_check(t.purchases, t.products, t.sessions)
 
 
 def session_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions full-outer-matched to their orders, one wide fact row each."""
     t = _t(spark, data_dir)
     return quality.session_order_facts(t.sessions, t.purchases)
 
 
 def validate_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of every required column, and whether each table would be accepted."""
     t = _t(spark, data_dir)
     return quality.validate_required({
         "campaigns": t.campaigns, "sessions": t.sessions, "purchases": t.purchases,
@@ -150,14 +168,17 @@ def validate_required(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visit feed with each delivered visit once."""
     return quality.dedupe_visits(_t(spark, data_dir).visits)
 
 
 def converted_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sessions that converted, as stored."""
     return _t(spark, data_dir).sessions.where(F.col("converted"))
 
 
 def paid_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sessions of paid channels, as stored."""
     t = _t(spark, data_dir)
     paid = attribution.paid_channel_names(t.channels)
     return lookup_join(t.sessions, paid, "channel", "left_semi").select(*t.sessions.columns)
@@ -166,146 +187,177 @@ def paid_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 # Feed profiles -------------------------------------------------------------
 
 def top_visit_days(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k busiest visit days and their share of all distinct visits."""
     return feed.top_visit_days(_t(spark, data_dir).visits, k)
 
 
 def late_visit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: visits, late arrivals and the largest delay in days."""
     return feed.late_visit_profile(_t(spark, data_dir).visits)
 
 
 def batch_days_touched(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Visit days an arrival day adds sessions to (default: the busiest arrival day)."""
     v = _t(spark, data_dir).visits
     return feed.batch_days_touched(v, day or feed.busiest_arrival_day(v))
 
 
 def batch_summary(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Visits, conversions, units and list value of one arrival day (default: the busiest)."""
     t = _t(spark, data_dir)
     return feed.batch_summary(t.visits, t.products, day or feed.busiest_arrival_day(t.visits))
 
 
 def approx_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates of distinct and converted visits per visit day and channel."""
     return feed.approx_daily_visits(_t(spark, data_dir).visits)
 
 
 # Sampling ------------------------------------------------------------------
 
 def assign_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible weighted test cell (default: discount tiers) for every distinct visit."""
     return sampling.assign_weighted(_t(spark, data_dir).visits)
 
 
 def sample_by_probability(spark: SparkSession, data_dir: str, p: float = 0.01) -> DataFrame:
+    """Distinct stored sessions kept with probability p, reproducibly from their IDs."""
     return sampling.sample_by_probability(_t(spark, data_dir).sessions, p)
 
 
 # Summaries and model checks -----------------------------------------------
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns, sessions, conversion rate, orders and revenue of the stored history."""
     t = _t(spark, data_dir)
     return summaries.run_summary(t.campaigns, t.sessions, t.purchases)
 
 
 def format_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history summary as three console report lines."""
     return summaries.format_run_summary(run_summary(spark, data_dir))
 
 
 def channel_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and conversion rate per channel."""
     return summaries.channel_breakdown(_t(spark, data_dir).sessions)
 
 
 def rank_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels ranked by conversion rate, best first."""
     return summaries.rank_channels(_t(spark, data_dir).sessions)
 
 
 def engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed duration and pages per channel and conversion against expected engagement."""
     t = _t(spark, data_dir)
     return summaries.engagement_profile(t.sessions, t.channels)
 
 
 def traffic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of sessions per channel, device and country; channels against expected weights."""
     t = _t(spark, data_dir)
     return summaries.traffic_mix(t.sessions, t.channels)
 
 
 def score_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's channel parameters and model conversion rate at its discount."""
     t = _t(spark, data_dir)
     return summaries.score_conversion(t.sessions, t.channels)
 
 
 def cvr_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against model conversion per channel and discount tier."""
     t = _t(spark, data_dir)
     return summaries.cvr_model_check(t.sessions, t.channels)
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile session duration per channel."""
     return stats.duration_percentiles(_t(spark, data_dir).sessions)
 
 
 def revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile order revenue per product."""
     return stats.revenue_percentiles(_t(spark, data_dir).purchases)
 
 
 def fit_channel_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximum-likelihood base conversion rate and price elasticity per channel."""
     return stats.fit_channel_elasticity(_t(spark, data_dir).sessions)
 
 
 def conversion_model(spark: SparkSession, data_dir: str, split_day: str = "2025-11-01") -> DataFrame:
+    """Conversion chance of sessions from the split day on, learned from earlier sessions."""
     return stats.conversion_model(_t(spark, data_dir).sessions, split_day)
 
 
 # Reports -------------------------------------------------------------------
 
 def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's budget spread over the days of its window, to the cent."""
     return spend.daily_spend(_t(spark, data_dir).campaigns)
 
 
 def daily_spend_cpc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed sessions per campaign and day priced at the cost per click."""
     t = _t(spark, data_dir)
     return spend.daily_spend_cpc(t.campaigns, t.sessions)
 
 
 def channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sessions, conversions, revenue, budget spend and ROAS per channel."""
     t = _t(spark, data_dir)
     return reports.channel_daily(t.sessions, t.purchases, t.campaigns)
 
 
 def channel_daily_cpc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily channel report with cost-per-click spend."""
     t = _t(spark, data_dir)
     return reports.channel_daily(t.sessions, t.purchases, t.campaigns, "cpc")
 
 
 def discount_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion lift and implied elasticity per channel and discount tier."""
     return reports.discount_elasticity(_t(spark, data_dir).sessions)
 
 
 def discount_lift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% confidence interval of each discount tier's conversion lift."""
     return reports.discount_lift_intervals(_t(spark, data_dir).sessions)
 
 
 def campaign_roas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROAS, ROI and cost per order for every stored campaign, with budget spend."""
     t = _t(spark, data_dir)
     return reports.campaign_roas(t.campaigns, t.sessions, t.purchases)
 
 
 def campaign_roas_cpc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign returns with cost-per-click spend."""
     t = _t(spark, data_dir)
     return reports.campaign_roas(t.campaigns, t.sessions, t.purchases, "cpc")
 
 
 def product_discount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units, revenue, margin and discount given per product and tier."""
     return reports.product_discount_summary(_t(spark, data_dir).purchases)
 
 
 def top_campaigns_by_roas(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k campaigns with the best ROAS among those with spend."""
     t = _t(spark, data_dir)
     return reports.top_campaigns_by_roas(t.campaigns, t.sessions, t.purchases, k)
 
 
 def campaign_spend_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative budget spend, attributed revenue and ROAS per campaign and day."""
     t = _t(spark, data_dir)
     return reports.campaign_spend_to_date(t.campaigns, t.purchases)
 
 
 def reconcile_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, spend and order totals that must agree across the reports."""
     t = _t(spark, data_dir)
     return reports.reconcile_views(t.campaigns, t.sessions, t.purchases)
 
