@@ -100,3 +100,19 @@ def test_stream_daily_counts_equal_batch_counts(spark):
     assert sorted(tuple(r) for r in got.select(*key).collect()) == sorted(tuple(r) for r in want.select(*key).collect())
     reach = counters.campaign_reach(got, t.campaigns, t.channels)
     assert reach.count() == t.campaigns.count()
+
+
+def test_registered_reach_matches_brute_force(spark):
+    from liftledger import jobs
+    from tests.conftest import duck
+
+    folder = data_dir("sf0.001")
+    got = sorted(tuple(r) for r in jobs.stream_campaign_reach(spark, folder, tempfile.mkdtemp(prefix="reach-")).collect())
+    want = sorted(duck(folder).sql("""
+        WITH v AS (SELECT DISTINCT ON (visit_key) visit_key, channel, converted, CAST(timestamp AS DATE) AS day FROM visits)
+        SELECT c.campaign_id, CAST(COUNT(v.visit_key) AS BIGINT),
+               CAST(COUNT(v.visit_key) FILTER (WHERE v.converted) AS BIGINT)
+        FROM campaigns c LEFT JOIN channels ch ON ch.channel = c.channel AND ch.is_paid
+        LEFT JOIN v ON ch.channel IS NOT NULL AND v.channel = c.channel AND c.start_date <= v.day AND v.day <= c.end_date
+        GROUP BY 1""").fetchall())
+    assert got == want
