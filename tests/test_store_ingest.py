@@ -165,3 +165,34 @@ def test_default_range_is_last_thirty_stored_days(spark):
     last = sessions.agg(F.max(F.to_date("timestamp"))).first()[0]
     want = sessions.where(F.to_date("timestamp").between(last - dt.timedelta(days=29), last))
     assert _rows(got) == _rows(want)
+
+
+def test_csv_unparsable_value_rejects_the_load(spark):
+    folder = data_dir("sf0.001")
+    t = InputTables(spark, folder)
+    root = _root("unparsable")
+    store = TableStore(spark, f"{root}/store")
+    maintenance.load_history(store, t.campaigns, t.sessions, t.purchases)
+    before = _rows(store.read("campaigns"))
+    # A made-up file whose discount is not a number.
+    bad = os.path.join(root, "bad", "campaigns")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "part-0.csv"), "w", encoding="utf-8") as fh:
+        fh.write("campaign_id,channel,campaign_name,start_date,end_date,discount_pct,budget_usd,cpc_usd\n")
+        fh.write("CMP0001,email,x,2025-01-01,2025-01-02,ten percent,10,1\n")
+    with pytest.raises(Exception):
+        maintenance.load_history_csv(spark, os.path.join(root, "bad"), store)
+    assert _rows(store.read("campaigns")) == before
+
+
+def test_csv_export_text_format(spark):
+    folder = data_dir("sf0.001")
+    out = os.path.join(_root("format"), "csv")
+    jobs.export_tables_csv(spark, folder, out)
+    parts = sorted(p for p in os.listdir(os.path.join(out, "sessions")) if p.endswith(".csv"))
+    with open(os.path.join(out, "sessions", parts[0]), encoding="utf-8") as fh:
+        header, first = fh.readline().rstrip("\n"), fh.readline().rstrip("\n")
+    assert header == ",".join(schemas.columns("sessions"))
+    fields = first.split(",")
+    assert len(fields[1]) == 19 and fields[1][4] == "-" and fields[1][13] == ":"
+    assert fields[5] in ("True", "False")
