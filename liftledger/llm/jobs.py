@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.llm import mixing, pieces, quality
+from liftledger.llm.near_duplicates import near_duplicate_classes
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -45,3 +46,8 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
     ids = ids.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(F.array_join("ids", ","), 256)})
     return pieces.decode_ids(ids, model_path).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that each document belongs to, named by its least doc_id."""
+    return near_duplicate_classes(documents(spark, data_dir)).select("doc_id", "class_id")

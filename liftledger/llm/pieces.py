@@ -22,7 +22,7 @@ from liftledger.llm.text_arrays import text_blocks
 SPACE = "\u2581"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 # Words a worker remembers before it starts anew.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -221,7 +221,7 @@ def encode_texts(df: DataFrame, model_path: str, text: str = "text", ids: str =
         model = piece_model(model_path)
         for batch in batches:
             column = batch.column(text)
-            for block in text_blocks(column):
+            for block in text_blocks(column, 1 << 20):
                 size = block.last - block.first
                 flat, counts = model.encode([t or "" for t in column.slice(block.first, size).to_pylist()])
                 offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
