@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.llm import mixing, pieces, quality
+from liftledger.llm import language, mixing, pieces, quality
 from liftledger.llm.near_duplicates import near_duplicate_classes
+from liftledger.llm.personal_data import KINDS, find_personal_data, spans_text
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -51,3 +52,22 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicate texts that each document belongs to, named by its least doc_id."""
     return near_duplicate_classes(documents(spark, data_dir)).select("doc_id", "class_id")
+
+
+def language_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each text, learned from four fifths of the labelled documents."""
+    docs = documents(spark, data_dir).select("doc_id", "text", "lang")
+    # A document without an id is never learned from.
+    docs = docs.withColumn("held_out", F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0)
+    trees = language.learn(docs.where("not held_out"))
+    return language.predict(docs.select("doc_id", "held_out", "text"), trees)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data, by fixed patterns and by all means."""
+    rows = find_personal_data(documents(spark, data_dir).select("doc_id", "text"), ["doc_id"])
+    fixed = F.filter("spans", lambda s: s["fixed"])
+    counts = [F.size(F.filter("spans", lambda s, rank=rank: s["fixed"] & (s["rank"] == rank))).cast("long").alias(f"n_{kind}")
+              for rank, kind in enumerate(KINDS, 1)]
+    return rows.select("doc_id", *counts, F.sha2(spans_text(fixed), 256).alias("base_sha256"),
+                       spans_text(F.col("spans")).alias("spans"))
