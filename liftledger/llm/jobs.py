@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from liftledger.llm import language, mixing, pieces, quality
 from liftledger.llm.near_duplicates import near_duplicate_classes
 from liftledger.llm.personal_data import KINDS, find_personal_data, spans_text
+from liftledger.llm.repeated_phrases import drop_repeated_phrases
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -71,3 +72,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
               for rank, kind in enumerate(KINDS, 1)]
     return rows.select("doc_id", *counts, F.sha2(spans_text(fixed), 256).alias("base_sha256"),
                        spans_text(F.col("spans")).alias("spans"))
+
+
+def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the phrases that occur earlier."""
+    rows = drop_repeated_phrases(documents(spark, data_dir))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
