@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from liftledger.llm import language, mixing, pieces, quality
 from liftledger.llm.near_duplicates import near_duplicate_classes
 from liftledger.llm.personal_data import KINDS, find_personal_data, spans_text
+from liftledger.llm.repeated_bytes import drop_repeated_bytes
 from liftledger.llm.repeated_phrases import drop_repeated_phrases
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -78,3 +79,9 @@ def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the phrases that occur earlier."""
     rows = drop_repeated_phrases(documents(spark, data_dir))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the byte strings that occur more than once."""
+    rows = drop_repeated_bytes(documents(spark, data_dir))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
