@@ -181,12 +181,12 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("key", F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("null")), F.coalesce("text", F.lit(""))))
 
 
-def grouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[dict]]:
+def grouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
     """Passages in the order of their anchors, in groups of about ``size`` that don't part an anchor's."""
-    held: list[dict] = []
+    held: list[tuple] = []
     for batch in batches:
-        for row in batch.to_pylist():
-            if len(held) >= size and row["anchor"] != held[-1]["anchor"]:
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            if len(held) >= size and row[0] != held[-1][0]:
                 yield held
                 held = []
             held.append(row)

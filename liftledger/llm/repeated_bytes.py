@@ -73,8 +73,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated windows of each passage, as rows (key, first, last)."""
     for rows in grouped(batches, SHARD):
         places: dict[tuple[int, int, bytes], set[tuple[int, int]]] = {}
-        for row in rows:
-            places.setdefault((row["anchor"], row["lead"], row["passage"]), set()).update(zip(row["keys"], row["firsts"]))
+        for anchor, lead, passage, _, _, doc_keys, begins in rows:
+            places.setdefault((anchor, lead, passage), set()).update(zip(doc_keys, begins))
         names = sorted(places, key=lambda name: name[0])
         anchors = np.array([name[0] for name in names])
         copies = np.array([len(places[name]) for name in names])

@@ -9,6 +9,7 @@ Words are coded as single characters, so an automaton compares words exactly.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import ahocorasick
@@ -31,38 +32,47 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows of each passage that also start earlier, as rows (key, first, last)."""
     for rows in grouped(batches, SHARD):
         codes: dict[bytes, str] = {}
-        first_seen: dict[str, tuple[int, int, int]] = {}
-        passages = []
-        for row in rows:
-            text = "".join([codes.setdefault(w, chr(FIRST_CODE + len(codes))) for w in row["passage"].split()])
-            places = sorted({(NO_ID if d is None else d, k, f) for d, k, f in zip(row["doc_ids"], row["keys"], row["firsts"])})
-            passages.append((text, places))
-            doc_id, key, begin = places[0]
-            for i in range(row["n_windows"]):
+        passages: dict[tuple[int, str], set[tuple[int, int, int]]] = {}
+        for anchor, _, passage, _, doc_ids, doc_keys, begins in rows:
+            text = "".join([codes.setdefault(w, chr(FIRST_CODE + len(codes))) for w in passage.split()])
+            places = zip((NO_ID if d is None else d for d in doc_ids), doc_keys, begins)
+            passages.setdefault((anchor, text), set()).update(places)
+        kinds = Counter(anchor for anchor, _ in passages)
+        # A passage that only recurs whole is one phrase; others are compared window by window.
+        phrases: dict[str, tuple[int, int, int]] = {}
+        for (anchor, text), places in passages.items():
+            if kinds[anchor] == 1:
+                if len(places) > 1:
+                    phrases[text] = min(places)
+                continue
+            doc_id, key, begin = min(places)
+            for i in range(len(text) - PHRASE_WORDS + 1):
                 phrase, place = text[i:i + PHRASE_WORDS], (doc_id, key, begin + i)
-                if place < first_seen.setdefault(phrase, place):
-                    first_seen[phrase] = place
+                if place < phrases.setdefault(phrase, place):
+                    phrases[phrase] = place
+        if not phrases:
+            continue
         automaton = ahocorasick.Automaton()
-        for phrase, place in first_seen.items():
-            automaton.add_word(phrase, place)
+        for phrase, place in phrases.items():
+            automaton.add_word(phrase, (len(phrase), place))
         automaton.make_automaton()
         keys, firsts, lasts = [], [], []
-        for text, places in passages:
-            # Of equal passages, all but the first repeat it in full.
-            for _, key, begin in places[1:]:
-                keys.append(key)
-                firsts.append(begin)
-                lasts.append(begin + len(text) - PHRASE_WORDS)
-            doc_id, key, begin = places[0]
-            for end, place in automaton.iter(text):
-                at = begin + end - PHRASE_WORDS + 1
-                if place != (doc_id, key, at):
-                    if keys and keys[-1] == key and lasts[-1] == at - 1:
-                        lasts[-1] = at
+        for (_, text), places in passages.items():
+            own = min(places)
+            runs: list[list[int]] = []
+            for end, (size, place) in automaton.iter(text):
+                at = end - size + 1
+                if place != (own[0], own[1], own[2] + at):
+                    if runs and runs[-1][1] == at - 1:
+                        runs[-1][1] = at
                     else:
-                        keys.append(key)
-                        firsts.append(at)
-                        lasts.append(at)
+                        runs.append([at, at + size - PHRASE_WORDS])
+            for place in places:
+                # Of equal passages, all but the first repeat it in full.
+                for low, high in runs if place == own else [(0, len(text) - PHRASE_WORDS)]:
+                    keys.append(place[1])
+                    firsts.append(place[2] + low)
+                    lasts.append(place[2] + high)
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys, pa.int64()), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())], names=["key", "first", "last"])
 
