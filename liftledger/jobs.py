@@ -25,6 +25,10 @@ from liftledger.sources.store import TableStore
 from liftledger.sources.tables import InputTables
 from liftledger.streaming import counters
 from liftledger.streaming import ingest as stream_ingest
+from liftledger.streaming.feed import visit_source
+
+# Visit files that a stream takes in one batch; a longer backlog takes several.
+STREAM_FILES = 64
 
 
 def _t(spark: SparkSession, data_dir: str) -> InputTables:
@@ -398,24 +402,27 @@ def ingest_stream(spark: SparkSession, data_dir: str, root: str | None = None) -
     store = TableStore(spark, f"{work}/store")
     if not store.exists("sessions"):
         _load_given_history(store, t)
-    stream_ingest.ingest_stream(spark, data_dir, store, f"{work}/checkpoint", t.campaign_plans, t.channels,
-                                t.products, file_pattern="visits.parquet")
+    source, pattern = visit_source(spark, data_dir)
+    stream_ingest.ingest_stream(spark, source, store, f"{work}/checkpoint", t.campaign_plans, t.channels,
+                                t.products, file_pattern=pattern, max_files_per_trigger=STREAM_FILES)
     return stream_ingest.stream_totals(store)
 
 
 def stream_channel_daily(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Daily visit counts per channel, kept by a streaming query over the visit table."""
     work = root or scratch_root(spark, "stream-daily")
-    return counters.stream_channel_daily(spark, data_dir, f"{work}/tables", f"{work}/checkpoint",
-                                         file_pattern="visits.parquet")
+    source, pattern = visit_source(spark, data_dir)
+    return counters.stream_channel_daily(spark, source, f"{work}/tables", f"{work}/checkpoint",
+                                         file_pattern=pattern, max_files_per_trigger=STREAM_FILES)
 
 
 def stream_campaign_reach(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Visits each stored campaign could be credited with, from a streaming query over the visit table."""
     t = _t(spark, data_dir)
     work = root or scratch_root(spark, "stream-reach")
-    return counters.stream_campaign_reach(spark, data_dir, t.campaigns, t.channels, f"{work}/tables",
-                                          f"{work}/checkpoint", file_pattern="visits.parquet")
+    source, pattern = visit_source(spark, data_dir)
+    return counters.stream_campaign_reach(spark, source, t.campaigns, t.channels, f"{work}/tables",
+                                          f"{work}/checkpoint", file_pattern=pattern, max_files_per_trigger=STREAM_FILES)
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

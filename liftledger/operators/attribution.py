@@ -115,7 +115,8 @@ def pick_campaign(key: Column, salt: str = "campaign") -> Column:
 
 
 def live_count(col: str = "candidates") -> Column:
-    return F.coalesce(F.size(F.col(col)), F.lit(0))
+    # The size of null depends on the session's settings.
+    return F.when(F.col(col).isNull(), 0).otherwise(F.size(F.col(col)))
 
 
 def attribute(visits: DataFrame, campaigns: DataFrame, channels: DataFrame,

@@ -67,4 +67,7 @@ def require_known(df: DataFrame, lookup: DataFrame, key: str, what: str,
         missing = missing & only_when
     checked = F.when(missing, F.raise_error(F.concat(F.lit(f"unknown {what}: "), F.coalesce(F.col(key), F.lit("NULL"))))) \
         .otherwise(F.col(key))
-    return joined.withColumn(key, checked.cast(df.schema[key].dataType)).drop(marker)
+    # The check stands on the looked-up columns too: a caller may read only those.
+    known_only = {c: F.when(missing, F.raise_error(F.concat(F.lit(f"unknown {what}: "), F.coalesce(F.col(key), F.lit("NULL"))))
+                            .cast(lookup.schema[c].dataType)).otherwise(F.col(c)) for c in columns}
+    return joined.withColumns({**known_only, key: checked.cast(df.schema[key].dataType)}).drop(marker)

@@ -65,10 +65,12 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read header CSV by column position against the table's schema.
 
     Any unparsable value fails the read (FAILFAST); a missing path is an error.
-    Required columns are not checked here; the store checks them before writing.
+    Only campaigns have free text with line breaks; other files can be split into
+    many tasks. Required columns are not checked here; the store checks them before
+    writing.
     """
     reader = spark.read.schema(schemas.SCHEMAS[table]).option("mode", "FAILFAST") \
-        .option("enforceSchema", "true").option("multiLine", "true")
+        .option("enforceSchema", "true").option("multiLine", table == "campaigns")
     for k, v in _CSV_OPTIONS.items():
         reader = reader.option(k, v)
     # An unquoted empty field is null and a quoted one ("") an empty string:

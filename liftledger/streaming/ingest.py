@@ -4,7 +4,7 @@ Each micro-batch is ingested as one increment (see ``liftledger.plans.ingest``):
 distinct visits, IDs continuing from the stored marks, attribution among
 stored campaigns and plans due by the batch's last visit day, one priced
 order per conversion. ``foreachBatch`` may run a batch again after a failure;
-the batch label is derived from the batch ID, and an increment only replaces
+the batch label is made of the stream's ID, which its checkpoint keeps, and the batch ID, and an increment only replaces
 its own partitions, so a replay leaves the tables as after one run. Visits
 delivered again in a later batch are recognised by their key and skipped.
 Late visits are always ingested.
@@ -12,6 +12,8 @@ Late visits are always ingested.
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +27,13 @@ from liftledger.streaming.feed import run_until_caught_up, visit_stream
 STREAM_BATCH_PREFIX = "stream-"
 
 
-def stream_label(batch_id: int) -> str:
-    return f"{STREAM_BATCH_PREFIX}{batch_id:09d}"
+def stream_label(stream_id: str, batch_id: int) -> str:
+    return f"{STREAM_BATCH_PREFIX}{stream_id}-{batch_id:09d}"
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The ID that Spark gives a streaming query with its checkpoint; a restart keeps it."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 def ingest_stream(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,
@@ -40,7 +47,7 @@ def ingest_stream(spark: SparkSession, source_dir: str, store: TableStore, check
             last_day = batch.agg(F.max(F.to_date("timestamp")).alias("d")).first()["d"]
             if last_day is None:
                 return
-            ingest_visits(store, batch, plans, channels, products, stream_label(batch_id), last_day)
+            ingest_visits(store, batch, plans, channels, products, stream_label(stream_id(spark, checkpoint), batch_id), last_day)
         finally:
             batch.unpersist()
 
