@@ -131,7 +131,7 @@ def context_trees(languages: np.ndarray, runs: np.ndarray, counts: np.ndarray) -
         rows.append(np.where(total == 0, shorter, np.where(count > 0, count / both, kinds / both * shorter)).astype(np.float32))
         first += len(values)
     table = np.concatenate(rows) if first else np.full((1, size, len(names)), 1 / 256, np.float32)
-    return ContextTrees(names, symbol, context, -np.log2(table).reshape(-1, len(names)))
+    return ContextTrees(names, symbol, context, -np.log2(table).reshape(len(table) * size, len(names)))
 
 
 def learn(labelled: DataFrame) -> ContextTrees:
