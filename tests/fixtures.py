@@ -11,21 +11,21 @@ D = dt.date
 T = dt.datetime
 
 CHANNEL_ROWS = [
-    ("organic_search", False, 0.28, 0.032, -0.9, 180, 4),
-    ("paid_search", True, 0.22, 0.058, -1.4, 120, 3),
-    ("email", True, 0.18, 0.071, -2.1, 210, 5),
-    ("social_organic", False, 0.14, 0.021, -0.7, 90, 2),
-    ("paid_social", True, 0.10, 0.044, -1.6, 100, 3),
-    ("direct", False, 0.05, 0.039, -1.0, 240, 6),
-    ("referral", False, 0.03, 0.027, -0.8, 150, 3),
+    ("organic_search", False, 0.25, 0.030, -0.5, 150, 4),
+    ("paid_search", True, 0.20, 0.050, -1.0, 110, 2),
+    ("email", True, 0.15, 0.080, -2.0, 200, 6),
+    ("social_organic", False, 0.15, 0.020, -0.6, 80, 2),
+    ("paid_social", True, 0.15, 0.040, -1.5, 95, 3),
+    ("direct", False, 0.06, 0.035, -0.8, 220, 5),
+    ("referral", False, 0.04, 0.025, -0.7, 140, 3),
 ]
 
 PRODUCT_ROWS = [
-    ("analytics_pro", 199.0, "software"),
-    ("data_starter", 49.0, "software"),
-    ("consulting_hour", 150.0, "services"),
-    ("training_bundle", 89.0, "education"),
-    ("api_access", 29.0, "software"),
+    ("form_builder", 240.0, "software"),
+    ("map_viewer", 60.0, "software"),
+    ("site_review", 130.0, "services"),
+    ("sql_course", 80.0, "education"),
+    ("mail_relay", 35.0, "software"),
 ]
 
 CAMPAIGN_ROWS = [
@@ -37,15 +37,15 @@ CAMPAIGN_ROWS = [
 
 # visit_key, timestamp, channel, converted, product, quantity, cogs_rate
 _VISITS = [
-    (1, T(2025, 1, 1, 0, 0), "email", True, "analytics_pro", 1, 0.30),
+    (1, T(2025, 1, 1, 0, 0), "email", True, "form_builder", 1, 0.30),
     (2, T(2025, 1, 2, 12, 0), "email", False, None, None, None),
-    (3, T(2025, 1, 3, 9, 30), "email", True, "data_starter", 2, 0.25),
-    (4, T(2025, 1, 4, 23, 59), "email", True, "consulting_hour", 1, 0.40),
-    (5, T(2025, 1, 5, 0, 0), "email", True, "api_access", 3, 0.45),
+    (3, T(2025, 1, 3, 9, 30), "email", True, "map_viewer", 2, 0.25),
+    (4, T(2025, 1, 4, 23, 59), "email", True, "site_review", 1, 0.40),
+    (5, T(2025, 1, 5, 0, 0), "email", True, "mail_relay", 3, 0.45),
     (6, T(2025, 1, 5, 8, 0), "email", False, None, None, None),
     (7, T(2025, 1, 5, 9, 0), "email", False, None, None, None),
     (8, T(2025, 1, 2, 10, 0), "paid_search", False, None, None, None),
-    (9, T(2025, 1, 2, 11, 0), "direct", True, "training_bundle", 1, 0.335),
+    (9, T(2025, 1, 2, 11, 0), "direct", True, "sql_course", 1, 0.335),
 ]
 
 # Campaigns each visit may be attributed to (visit 3 lies in an overlap).
