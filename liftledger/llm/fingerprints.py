@@ -25,7 +25,7 @@ HASH_BITS = 48
 def sketches(texts: pa.Array, size: int = SIZE) -> pa.Array:
     """The ``size`` smallest distinct shingle hashes of each text, ascending."""
     found, lengths = [], []
-    for block in text_blocks(texts):
+    for block in text_blocks(texts, 1 << 20):
         hashes, offsets = shingle_hashes(block)
         hashes >>= np.uint64(64 - HASH_BITS)
         for low, high in zip(offsets[:-1], offsets[1:]):
