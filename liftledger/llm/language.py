@@ -117,21 +117,29 @@ def context_trees(languages: np.ndarray, runs: np.ndarray, counts: np.ndarray) -
         values, place = known[k]
         keep = chosen[order == k]
         values, row = values[keep], np.where(keep, np.cumsum(keep) - 1, -1)[place] if len(place) else place
-        count = np.zeros((len(values), size, len(names)))
-        np.add.at(count, (row[row >= 0], parts[0][row >= 0], lang[row >= 0]), counts[row >= 0])
+        # Shares are worked out in place, as these tables are the largest things the driver holds.
+        share = np.zeros((len(values), size, len(names)), np.float32)
+        np.add.at(share, (row[row >= 0], parts[0][row >= 0], lang[row >= 0]), counts[row >= 0])
         if k == 0:
-            shorter = np.full((len(values), size, len(names)), 1 / 256)
-            context = np.zeros(1, np.int64)
+            chances = np.full(share.shape, 1 / 256, np.float32)
+            context = np.zeros(1, np.int32)
         else:
-            shorter = np.concatenate(rows)[context[values % size ** (k - 1)]]
+            chances = np.concatenate(rows)[context[values % size ** (k - 1)]]
             context = np.tile(context, size)
             context[values] = first + np.arange(len(values))
-        total, kinds = count.sum(1, keepdims=True), (count > 0).sum(1, keepdims=True)
-        both = np.maximum(total + kinds, 1)
-        rows.append(np.where(total == 0, shorter, np.where(count > 0, count / both, kinds / both * shorter)).astype(np.float32))
+        seen_here = share > 0
+        total, kinds = share.sum(1, keepdims=True), seen_here.sum(1, keepdims=True)
+        both = np.maximum(total + kinds, 1).astype(np.float32)
+        share /= both
+        # Unseen bytes cost an escape first; a context without any count costs nothing.
+        chances *= np.where(total == 0, 1, kinds / both).astype(np.float32)
+        np.copyto(chances, share, where=seen_here)
+        rows.append(chances)
         first += len(values)
     table = np.concatenate(rows) if first else np.full((1, size, len(names)), 1 / 256, np.float32)
-    return ContextTrees(names, symbol, context, -np.log2(table).reshape(len(table) * size, len(names)))
+    rows.clear()
+    np.negative(np.log2(table, out=table), out=table)
+    return ContextTrees(names, symbol, context, table.reshape(len(table) * size, len(names)))
 
 
 def learn(labelled: DataFrame) -> ContextTrees:
