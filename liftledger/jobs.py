@@ -348,6 +348,17 @@ def product_discount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_discount_summary(_t(spark, data_dir).purchases)
 
 
+def discount_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each discount tier's extra conversions outweigh its lower prices."""
+    t = _t(spark, data_dir)
+    return reports.discount_payoff(t.sessions, t.purchases)
+
+
+def attributed_revenue_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed orders, revenue and margin per channel and tier, beside the unattributed baseline."""
+    return reports.attributed_revenue_by_tier(_t(spark, data_dir).purchases)
+
+
 def top_campaigns_by_roas(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k campaigns with the best ROAS among those with spend."""
     t = _t(spark, data_dir)

@@ -186,6 +186,51 @@ def product_discount_summary(orders: DataFrame) -> DataFrame:
     )
 
 
+def _order_sums() -> list[Column]:
+    """Orders, revenue and margin of a group of orders; amounts that are null add 0."""
+    nothing = F.lit(0).cast(DEC)
+    return [F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum(money(F.col("revenue_usd"))).cast(DEC), nothing).alias("revenue"),
+            F.coalesce(F.sum(money(F.col("gross_margin_usd"))).cast(DEC), nothing).alias("margin")]
+
+
+def discount_payoff(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Revenue and margin per session of each channel and discount tier, against no discount.
+
+    An order counts for the tier of its session. ``is_best`` marks the channel's
+    tier with the highest margin per session, the lowest discount on a tie.
+    """
+    by_session = distinct_orders(orders.select("order_id", "session_id", "revenue_usd", "gross_margin_usd")) \
+        .groupBy("session_id").agg(*_order_sums())
+    visits = distinct_sessions(sessions.select("session_id", "channel", "discount_pct"))
+    cells = visits.join(by_session, "session_id", "left").groupBy("channel", "discount_pct").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders", "revenue", "margin")])
+    # These windows run over the few tiers of one channel.
+    per_channel = Window.partitionBy("channel")
+    rows = cells.withColumns({"revenue_per_session": ratio(F.col("revenue"), F.col("sessions")),
+                              "margin_per_session": ratio(F.col("margin"), F.col("sessions"))})
+    rows = rows.withColumns({
+        "baseline_margin": F.max(F.when(F.col("discount_pct") == 0, F.col("margin_per_session"))).over(per_channel),
+        "is_best": F.row_number().over(per_channel.orderBy(F.desc("margin_per_session"), F.asc_nulls_last("discount_pct"))) == 1})
+    return rows.select("channel", "discount_pct", "sessions", "orders", "revenue_per_session", "margin_per_session",
+                       "baseline_margin", (F.col("margin_per_session") - F.col("baseline_margin")).alias("margin_gain"), "is_best")
+
+
+def attributed_revenue_by_tier(orders: DataFrame) -> DataFrame:
+    """Attributed orders per channel and discount tier, beside all unattributed orders of the channel."""
+    attributed = F.col("campaign_id").isNotNull()
+    cells = distinct_orders(orders).groupBy("channel", "discount_pct", attributed.alias("attributed")).agg(*_order_sums())
+    per_channel = Window.partitionBy("channel")
+    rows = cells.withColumns({f"baseline_{c}": F.coalesce(F.sum(F.when(~F.col("attributed"), F.col(c))).over(per_channel), F.lit(0))
+                              for c in ("orders", "revenue", "margin")})
+    return rows.where("attributed").select(
+        "channel", "discount_pct", "orders", F.col("revenue").cast("double").alias("revenue_usd"),
+        F.col("margin").cast("double").alias("gross_margin_usd"), "baseline_orders",
+        F.col("baseline_revenue").cast("double").alias("baseline_revenue_usd"),
+        F.col("baseline_margin").cast("double").alias("baseline_margin_usd"))
+
+
 def top_campaigns_by_roas(campaigns: DataFrame, sessions: DataFrame, orders: DataFrame, k: int = 10) -> DataFrame:
     """The k campaigns with the best ROAS among those with budget spend (a distributed top-k)."""
     candidates = campaign_roas(campaigns, sessions, orders).where(F.col("spend_usd") > 0)
