@@ -31,6 +31,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 # Texts of a bucket compared in one go.
 BLOCK_TEXTS = 1000
+# Bits of the largest bitmap of texts: 128 MB.
+MOST_BITS = 30
 
 
 def signatures(hashes: np.ndarray, offsets: np.ndarray, registers: int) -> np.ndarray:
@@ -141,6 +143,23 @@ def _verified(members: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(_link_blocks, "bucket long, text_id string, root string, hub string"))
 
 
+def with_hits(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` with boolean ``_hit``, false only where text_id is not in ``ids``.
+
+    A bitmap of the ids is broadcast, so that long rows need no shuffle to be told
+    apart. It has 16 to 32 bits for each id, 128 MB at most; beyond some 60 million
+    ids, more rows are hit that are not in ``ids``.
+    """
+    bits = min(MOST_BITS, max(16, (16 * ids.count()).bit_length()))
+    at = F.shiftrightunsigned(F.xxhash64("text_id"), 64 - bits)
+    # Spark's bitmaps hold 32,768 bits each.
+    part, place = F.shiftright(at, 15), at.bitwiseAND(32767)
+    sets = ids.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(place).alias("_set"))
+    byte = F.conv(F.hex(F.substring("_set", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    hit = F.coalesce(F.getbit(byte, place.bitwiseAND(7).cast("int")) == 1, F.lit(False))
+    return rows.withColumn("_part", part).join(F.broadcast(sets), "_part", "left").withColumn("_hit", hit).drop("_part", "_set")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """(doc_id, text_id, component, class_id) for each row of ``docs``, which needs columns doc_id and text.
 
@@ -164,8 +183,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     own = F.array(F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int"))
     members = met.withColumn("block", F.explode(F.when(F.col("text_id") == F.col("hub"), every).otherwise(own)))
-    wanted = met.select("text_id").distinct()
-    sets = stored(keyed.select("text_id", "text").join(wanted, "text_id", "left_semi")
+    wanted = stored(met.select("text_id").distinct(), "near-wanted")
+    sets = stored(with_hits(keyed.select("text_id", "text"), wanted).where("_hit").join(wanted, "text_id")
                   .groupBy("text_id").agg(F.first("text").alias("text"))
                   .mapInArrow(_shingle_sets, "text_id string, shingles binary"), "near-shingles")
     links = stored(_verified(members.select("bucket", "block", "text_id"), sets), "near-links")
@@ -183,10 +202,18 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each class of near duplicates, the one with the least doc_id."""
-    classes = near_duplicate_classes(docs)
+    """``docs`` with one row of each class of near duplicates, the one with the least doc_id.
+
+    Only rows that may share their class with others are shuffled.
+    """
+    classes = stored(near_duplicate_classes(docs).select("doc_id", "text_id", "component"), "near-classes")
     first = classes.groupBy("component").agg(F.min(F.struct("doc_id", "text_id")).alias("first"))
-    first = first.select(F.col("first.doc_id").alias("_doc"), F.col("first.text_id").alias("_text")).distinct()
-    keyed = docs.withColumn("_text_id", F.md5(F.coalesce("text", F.lit(""))))
-    kept = keyed.join(first, keyed["doc_id"].eqNullSafe(F.col("_doc")) & (F.col("_text_id") == F.col("_text")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text_id"]).select(*docs.columns)
+    first = first.select(F.col("first.doc_id").alias("_doc"), F.col("first.text_id").alias("_text"))
+    # A component is named by one of its texts.
+    shared = classes.groupBy("text_id", "component").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or text_id <> component")
+    shared = stored(shared.select(F.explode(F.array("text_id", "component")).alias("text_id")).distinct(), "near-shared")
+    own = docs.select(F.struct(*docs.columns).alias("_row"), F.md5(F.coalesce("text", F.lit(""))).alias("text_id"))
+    rows = with_hits(own, shared)
+    firsts = rows.where("_hit").join(first, F.col("_row.doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_id") == F.col("_text")))
+    firsts = firsts.withColumn("_doc", F.col("_row.doc_id")).dropDuplicates(["_doc", "text_id"])
+    return rows.where("not _hit").select("_row.*").union(firsts.select("_row.*"))
