@@ -4,7 +4,9 @@ A text is its five-word shingles, weighted by how often each occurs. Every
 shingle sends arrivals of a Poisson process with its weight as rate to random
 registers; a register keeps the shingle that came first. Two texts agree in a
 register with the probability Jaccard similarity of their weights. A text's
-arrivals end once none can be first any more.
+arrivals end once none can be first any more. Texts that repeat shingles get a
+second signature in which every distinct shingle has weight one, so that texts
+which differ mainly in how often a line recurs meet as well.
 
 Texts that agree in a whole band of registers meet in a bucket. There, shingle
 sets are compared exactly, but only between texts not yet connected: a group of
@@ -27,7 +29,7 @@ from liftledger.llm.tables import stored
 from liftledger.llm.text_arrays import mix, shingle_hashes, text_blocks
 
 SIMILARITY = 0.8
-# 24 bands of 5 registers: a pair at similarity 0.8 shares no band once in 14,000 cases.
+# 24 bands of 5 registers: a pair with 0.8 of its distinct shingles in common shares no band once in 14,000 cases.
 BANDS, ROWS = 24, 5
 # Texts of a bucket compared in one go.
 BLOCK_TEXTS = 1000
@@ -35,15 +37,17 @@ BLOCK_TEXTS = 1000
 MOST_BITS = 30
 
 
-def signatures(hashes: np.ndarray, offsets: np.ndarray, registers: int) -> np.ndarray:
-    """The first shingle to arrive in each register, for every text; 0 for texts without shingles."""
-    n = len(offsets) - 1
-    text = np.repeat(np.arange(n), np.diff(offsets))
+def counted_shingles(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of every text: hash, position of the text, and how often it occurs there."""
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     order = np.lexsort((hashes, text))
     hashes, text = hashes[order], text[order]
     first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1]))) if len(hashes) else text
-    weight = np.diff(np.append(first, len(hashes))).astype(float)
-    shingle, text = hashes[first], text[first]
+    return hashes[first], text[first], np.diff(np.append(first, len(hashes)))
+
+
+def signatures(shingle: np.ndarray, text: np.ndarray, weight: np.ndarray, n: int, registers: int) -> np.ndarray:
+    """The first shingle to arrive in each register, for each of ``n`` texts; 0 for texts without shingles."""
     earliest = np.full(n * registers, np.inf)
     winner = np.zeros(n * registers, np.uint64)
     time = np.zeros(len(shingle))
@@ -63,22 +67,39 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray, registers: int) -> np.nd
     return winner.reshape(n, registers)
 
 
+def _band_keys(shingle: np.ndarray, text: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+    """The bucket of every text in each band."""
+    rows = signatures(shingle, text, weight, n, BANDS * ROWS).reshape(-1, BANDS, ROWS)
+    keys = np.zeros(rows.shape[:2], np.uint64)
+    for i in range(ROWS):
+        keys = mix(keys + rows[:, :, i])
+    return mix(keys + np.arange(BANDS, dtype=np.uint64)).astype(np.int64)
+
+
+def text_buckets(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of all texts in a row, and each text's offsets into them; texts without words have none."""
+    n = len(offsets) - 1
+    shingle, text, count = counted_shingles(hashes, offsets)
+    keys = _band_keys(shingle, text, count, n)
+    # Without repeated shingles, both kinds of signature are the same.
+    repeats = np.unique(text[count > 1])
+    own = np.isin(text, repeats)
+    plain = _band_keys(shingle[own], np.searchsorted(repeats, text[own]), np.ones(int(own.sum())), len(repeats))
+    new = plain != keys[repeats]
+    filled = np.flatnonzero(np.diff(offsets))
+    owner = np.concatenate((np.repeat(filled, BANDS), np.repeat(repeats, new.sum(1))))
+    buckets = np.concatenate((keys[filled].ravel(), plain[new]))[np.argsort(owner, kind="stable")]
+    return buckets, np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=n))))
+
+
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch.column("text")):
-            hashes, offsets = shingle_hashes(block)
-            rows = signatures(hashes, offsets, BANDS * ROWS).reshape(-1, BANDS, ROWS)
-            keys = np.zeros(rows.shape[:2], np.uint64)
-            for i in range(ROWS):
-                keys = mix(keys + rows[:, :, i])
-            keys = mix(keys + np.arange(BANDS, dtype=np.uint64)).astype(np.int64)
+            buckets, bounds = text_buckets(*shingle_hashes(block))
             size = block.last - block.first
-            has_words = np.diff(offsets) > 0
-            # Texts without words meet nobody.
-            bounds = np.concatenate(([0], np.cumsum(has_words * BANDS))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c).slice(block.first, size) for c in ("doc_id", "text_id")),
-                 pa.ListArray.from_arrays(bounds, keys[has_words].ravel())], names=["doc_id", "text_id", "buckets"])
+                 pa.ListArray.from_arrays(bounds.astype(np.int32), buckets)], names=["doc_id", "text_id", "buckets"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 from liftledger.llm.near_duplicates import drop_near_duplicates, link_texts, near_duplicate_classes
 from liftledger.llm.repeated_bytes import drop_repeated_bytes
 from liftledger.llm.repeated_phrases import drop_repeated_phrases
+from tests.llm.conftest import sentence
 
 
 def _unique(rows) -> list[tuple[int | None, str]]:
@@ -72,6 +74,16 @@ def test_near_duplicate_classes(docs, rows, no_docs):
     assert near_duplicate_classes(no_docs).collect() == []
 
 
+def test_texts_that_repeat_a_line_meet_their_copy(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(0, 40, 2):
+        text, line = sentence(rng, 290), sentence(rng, 10)
+        rows += [(i, f"{text}\n{line}"), (i + 1, "\n".join([text, *[line] * 60]))]
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "class_id").collect()
+    assert sorted(map(tuple, got)) == [(i, i - i % 2) for i in range(40)]
+
+
 def test_split_buckets_lose_no_link(docs, monkeypatch, rows):
     from liftledger.llm import near_duplicates
 
