@@ -1,11 +1,13 @@
 """Personal data in texts: fixed patterns, and identifiers found through their context.
 
-Valid matches of the fixed patterns are seeds. The words beside a seed, with the
-seed's shape (digits as 9, letters as a), are lexical patterns. Patterns and the
-strings they surround form a graph: a pattern is trusted by the share of its
-strings that are trusted, a string by its best pattern. After a few rounds,
-strings that only trusted patterns surround are reported too, although no fixed
-pattern fits them. Everything is built-in DataFrame functions.
+Valid matches of the fixed patterns are seeds. The one or two words beside a seed
+are lexical patterns, kept apart only for strings with and without an at sign.
+Patterns and the strings they surround form a graph: a pattern is trusted by the
+share of its strings that are trusted, a string by its best pattern. After a few
+rounds, strings that trusted patterns surround are reported too, although no fixed
+pattern fits them. Short numbers, such as years and amounts, are seeds of a kind
+that is never reported: patterns that surround them lose trust. Everything is
+built-in DataFrame functions.
 
 Spans are counted in code points, the end is exclusive.
 """
@@ -28,8 +30,15 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-# Any other word with a digit or an at sign may be an identifier.
-CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+# Any other word with a digit or an at sign may be an identifier, as may numbers in several groups.
+_GROUP = r"\(?+[0-9]++\)?+(?:[/-][0-9]++)*+"
+CANDIDATE = (rf"(?<![^\x20\x09-\x0D])(?:{_GROUP}(?:\x20{_GROUP}(?=[^\x20\x09-\x0D\p{{L}}\p{{N}}]*+(?:[\x20\x09-\x0D]|\z)))++"
+             r"|[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+)")
+# Where an identifier starts within a candidate: at an area code in brackets, or at a letter, digit or plus sign.
+_AREA = r"\([0-9]++\)[\x20-]?+[0-9]"
+# Numbers with fewer digits are no identifiers.
+LEAST_DIGITS = 5
+NO_KIND = "none"
 # What a text must contain for a pattern to be tried.
 HINTS = {"email": "@", "phone": "+"}
 CONTEXT_CHARS = 40
@@ -78,8 +87,8 @@ def _located(scanned: DataFrame) -> DataFrame:
     rows = rows.where(_valid(F.col("kind"), F.col("string")))
     # Punctuation around a candidate isn't part of it.
     other = F.col("kind") == "other"
-    lead = F.length(F.regexp_extract("string", r"^[^\p{L}\p{N}+]*+", 0))
-    core = F.regexp_extract("string", r"[\p{L}\p{N}+](?:.*[\p{L}\p{N}])?", 0)
+    lead = F.length(F.regexp_extract("string", rf"^(?:(?!{_AREA})[^\p{{L}}\p{{N}}+])*+", 0))
+    core = F.regexp_extract("string", rf"(?:{_AREA}|[\p{{L}}\p{{N}}+])(?:.*[\p{{L}}\p{{N}}])?", 0)
     rows = rows.withColumn("start", F.when(other, F.col("start") + lead).otherwise(F.col("start"))) \
         .withColumn("string", F.when(other, core).otherwise(F.col("string"))) \
         .withColumn("end", F.col("start") + F.length("string"))
@@ -93,12 +102,16 @@ def _located(scanned: DataFrame) -> DataFrame:
 
 
 def _edges(located: DataFrame) -> DataFrame:
-    """Which pattern surrounds which string; ``seed`` is the string's kind if a fixed pattern found it."""
-    shape = F.regexp_replace(F.regexp_replace("string", "[0-9]", "9"), r"\p{L}+", "a")
-    left = F.lower(F.regexp_extract("tail", r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1))
-    right = F.lower(F.regexp_extract("head", r"[^\x20\x09-\x0D]+", 0))
-    both = F.explode(F.array(F.concat_ws(" ", F.lit("after"), left, shape), F.concat_ws(" ", F.lit("before"), right, shape)))
-    return located.select(both.alias("pattern"), "string", F.when(F.col("kind") != "other", F.col("kind")).alias("seed")) \
+    """Which pattern surrounds which string; ``seed`` is the string's kind if a fixed pattern found it or it is a short number."""
+    at = F.col("string").contains("@")
+    words = lambda text: F.regexp_extract_all(F.lower(text), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    # The nearest word comes first on both sides.
+    sides = {"after": F.reverse(words("tail")), "before": words("head")}
+    patterns = F.array(*[F.concat_ws(" ", F.lit(side), F.when(at, "@").otherwise("9"), F.array_join(F.slice(near, 1, n), " "))
+                         for side, near in sides.items() for n in (1, 2)])
+    short = ~at & (F.length(F.regexp_replace("string", "[^0-9]", "")) < LEAST_DIGITS)
+    seed = F.when(F.col("kind") != "other", F.col("kind")).when(short, NO_KIND)
+    return located.select(F.explode(F.array_distinct(patterns)).alias("pattern"), "string", seed.alias("seed")) \
         .groupBy("pattern", "string").agg(F.min("seed").alias("seed"))
 
 
@@ -131,7 +144,7 @@ def _spans(scanned: DataFrame) -> DataFrame:
     """Per text with personal data its spans (rank of the kind, start, end, whether a fixed pattern found it), in order."""
     located = stored(_located(scanned.select("row_id", "found").where(F.size("found") > 0)), "personal-located")
     edges = stored(_edges(located), "personal-edges")
-    more = lookup_join(located.where("kind = 'other'").drop("kind"), trusted_strings(edges), "string", "inner")
+    more = lookup_join(located.where("kind = 'other'").drop("kind"), trusted_strings(edges).where(F.col("kind") != NO_KIND), "string", "inner")
     rows = located.where("kind <> 'other'").select("row_id", "kind", "start", "end", F.lit(True).alias("fixed")) \
         .unionByName(more.select("row_id", "kind", "start", "end", F.lit(False).alias("fixed")))
     rank = F.array_position(F.lit(KINDS), F.col("kind")).cast("int")

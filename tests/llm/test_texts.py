@@ -58,6 +58,19 @@ def test_context_reveals_unseen_identifiers(spark):
     assert [tuple(r) for r in personal_data.trusted_strings(frame).collect()] == [("unseen", "email")]
 
 
+def test_context_reveals_identifiers_in_texts(spark):
+    # Invented addresses and numbers.
+    rows = [(i, f"please call +1 (017) 555-77{i} soon") for i in range(10, 40)] + [(i, f"write to a{i}@example.org now") for i in range(40, 70)]
+    cards = [n for n in range(4000000000000, 4000000000300) if sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(str(n)))) % 10 == 0]
+    rows += [(100 + i, f"pay from account {n} by then") for i, n in enumerate(cards)]
+    unseen = {1: ("please call 017 555 0199 soon", "phone:12:24"), 2: ("Please call (017) 555-0198, or not", "phone:12:26"),
+              3: ("write to b77@example now", "email:9:20"), 4: ("pay from account DE-7731-20 by then", "card:17:27"),
+              5: ("please call 2 people", ""), 6: ("in 2024 we had 10 300 visits", "")}
+    frame = spark.createDataFrame([*rows, *((i, text) for i, (text, _) in unseen.items())], "doc_id long, text string")
+    found = personal_data.find_personal_data(frame, ["doc_id"]).where("doc_id < 10").select("doc_id", personal_data.spans_text(F.col("spans")))
+    assert dict(map(tuple, found.collect())) == {i: spans for i, (_, spans) in unseen.items()}
+
+
 def test_language_of_held_out_texts(spark, docs, no_docs):
     rng = random.Random(9)
     make = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(30))
