@@ -69,8 +69,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has personal data, by fixed patterns and by all means."""
     rows = find_personal_data(documents(spark, data_dir).select("doc_id", "text"), ["doc_id"])
     fixed = F.filter("spans", lambda s: s["fixed"])
-    counts = [F.size(F.filter("spans", lambda s, rank=rank: s["fixed"] & (s["rank"] == rank))).cast("long").alias(f"n_{kind}")
-              for rank, kind in enumerate(KINDS, 1)]
+    # A second parameter of the function would be the span's place in the array.
+    number = lambda rank: F.size(F.filter(fixed, lambda s: s["rank"] == rank)).cast("long")
+    counts = [number(rank).alias(f"n_{kind}") for rank, kind in enumerate(KINDS, 1)]
     return rows.select("doc_id", *counts, F.sha2(spans_text(fixed), 256).alias("base_sha256"),
                        spans_text(F.col("spans")).alias("spans"))
 
