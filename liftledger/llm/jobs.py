@@ -2,7 +2,8 @@
 
 Each job takes ``(spark, data_dir)`` and returns one row per document with counts
 and digests that show what the operator did. ``data_dir`` holds ``documents``
-(doc_id, text, lang, source).
+(doc_id, text, lang, source), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id,
+embedding, label).
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.llm import language, mixing, pieces, quality
+from liftledger.llm import language, mixing, pieces, quality, vector_codes
+from liftledger.llm.decontamination import find_test_texts, index_words, words_in
 from liftledger.llm.near_duplicates import near_duplicate_classes
 from liftledger.llm.personal_data import KINDS, find_personal_data, spans_text
 from liftledger.llm.repeated_bytes import drop_repeated_bytes
@@ -86,3 +88,18 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the byte strings that occur more than once."""
     rows = drop_repeated_bytes(documents(spark, data_dir))
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of each vector and how far it is from the vector."""
+    return vector_codes.code_report(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark texts, and of which texts."""
+    tests = spark.read.parquet(f"{data_dir}/benchmark.parquet").select("item_id", "text")
+    rows = find_test_texts(index_words(documents(spark, data_dir)), tests)
+    items = F.array_sort(F.array_distinct(F.transform("passages", lambda p: p["item_id"])))
+    n_hit = words_in(F.col("passages"))
+    return rows.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+                       F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))

@@ -65,11 +65,11 @@ class Words:
     offsets: np.ndarray
 
 
-def words_of(block: Block) -> Words:
-    """Where the words of each text begin and end."""
+def words_of(block: Block, separates: np.ndarray = IS_SPACE) -> Words:
+    """Where the words of each text begin and end; ``separates`` tells which bytes stand between words."""
     n = len(block.data)
     inside = np.zeros(n + 2, bool)
-    np.logical_not(IS_SPACE[block.data], out=inside[1:-1])
+    np.logical_not(separates[block.data], out=inside[1:-1])
     begins = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     # A word also ends where its text does.
