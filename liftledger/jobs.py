@@ -465,6 +465,15 @@ def dedupe_stored_tables(spark: SparkSession, data_dir: str, root: str | None =
     return maintenance.repair_duplicates(store)
 
 
+def backfill_arrivals(spark: SparkSession, data_dir: str, first_day=None, last_day=None, root: str | None = None) -> DataFrame:
+    """Load a range of arrival days (default: the whole feed) onto the stored history; one row per day."""
+    t = _t(spark, data_dir)
+    store = _store(spark, "backfill", root)
+    if not store.exists("sessions"):
+        _load_given_history(store, t)
+    return ingest.backfill_arrivals(store, t.visits, t.campaign_plans, t.channels, t.products, first_day, last_day)
+
+
 def quarantine_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write accepted and quarantined visits; return one row per visit_key and reason."""
     t = _t(spark, data_dir)

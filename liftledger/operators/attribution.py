@@ -4,23 +4,21 @@ A campaign is live for a visit when the channels match, the channel is paid,
 and ``start_date <= day(timestamp) <= end_date`` (closed window; a window that
 ends before it starts is never live).
 
-The interval join is planned as an equi-join. Campaign windows are exploded to
-``(channel, day)`` rows and grouped into one sorted candidate array per key, so
-each visit meets at most one candidate row and no visit is compared with every
-campaign of its channel. The candidate table is broadcast only after its size is
-checked. Beyond that limit, visits are salted so that a hot day (a sale day can
-hold a large share of all traffic) spreads over many tasks.
+Campaign windows are exploded to one row per channel and day, so an equi-join finds
+the live campaigns and no visit is compared with every campaign of its channel. To
+choose one campaign, those of a channel and day are numbered. A visit takes its
+place among them from its key and joins on it, so it meets one row however many
+campaigns are live. Spark decides how to join by the sizes it sees, and adaptive
+execution splits the visits of a sale day over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Campaign-day entries a broadcast candidate table may hold.
-BROADCAST_CANDIDATE_LIMIT = 2_000_000
-# Number of salt values a visit key is spread over when candidates are shuffled.
-SHUFFLE_SALTS = 32
+# Tasks that visits without a live campaign are spread over.
+UNMATCHED_SPREAD = 1024
 
 
 def paid_channel_names(channels: DataFrame) -> DataFrame:
@@ -54,111 +52,65 @@ def campaign_days(campaigns: DataFrame, channels: DataFrame | None = None,
     )
 
 
-def live_candidates(days: DataFrame) -> DataFrame:
-    """One row per (channel, day) with the sorted array of campaigns live then."""
-    return days.groupBy("channel", "day").agg(
-        F.sort_array(F.collect_list(F.struct("campaign_id", "discount_pct"))).alias("candidates")
-    )
-
-
 def day_bounds(df: DataFrame, ts_col: str = "timestamp"):
     """First and last calendar day of a timestamp column (a one-row aggregate)."""
     row = df.agg(F.to_date(F.min(ts_col)).alias("lo"), F.to_date(F.max(ts_col)).alias("hi")).first()
-    return (row["lo"], row["hi"]) if row is not None else (None, None)
-
-
-# Campaign windows up to this many days are exploded whole; longer ones are
-# first clipped to the span of the facts, which costs one scan of their dates.
-UNCLIPPED_WINDOW_DAYS = 370
+    return row["lo"], row["hi"]
 
 
-def _longest_window(campaigns: DataFrame) -> int:
-    row = campaigns.agg(F.max(F.datediff("end_date", "start_date")).alias("n")).first()
-    return int(row["n"]) if row is not None and row["n"] is not None else 0
+def live_days(visits: DataFrame, campaigns: DataFrame, channels: DataFrame) -> DataFrame:
+    """Campaigns of paid channels on each day they are live, within the span of the visits.
 
-
-def attach_candidates(facts: DataFrame, campaigns: DataFrame, channels: DataFrame,
-                      key_col: str, day_col: str = "day", bounds_from: DataFrame | None = None,
-                      broadcast_limit: int = BROADCAST_CANDIDATE_LIMIT) -> DataFrame:
-    """Left-join each fact row to the candidate array of its (channel, day).
-
-    ``facts`` must carry ``channel``, ``day_col`` and a unique ``key_col``.
-    Adds ``candidates`` (null when no campaign is live). Windows longer than a
-    year are clipped to the first and last ``timestamp`` of ``bounds_from``
-    (best the raw input, before any shuffle), so an open-ended campaign never
-    explodes into days no fact can have.
+    An open-ended campaign thus never explodes into days that no visit can have.
     """
-    lo = hi = None
-    if _longest_window(campaigns) > UNCLIPPED_WINDOW_DAYS:
-        source = bounds_from if bounds_from is not None else \
-            facts.select(F.col(day_col).cast("timestamp_ntz").alias("timestamp"))
-        lo, hi = day_bounds(source)
-        if lo is None:
-            return facts.withColumn("candidates", F.lit(None).cast(
-                "array<struct<campaign_id:string,discount_pct:double>>"))
-    days = campaign_days(campaigns, channels, lo, hi)
-    entries = days.count()
-    cands = live_candidates(days).withColumnRenamed("day", day_col)
-    if entries <= broadcast_limit:
-        return facts.join(F.broadcast(cands), ["channel", day_col], "left")
-    salt = F.pmod(F.xxhash64(F.col(key_col)), F.lit(SHUFFLE_SALTS))
-    salted_facts = facts.withColumn("_salt", salt)
-    salted_cands = cands.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SHUFFLE_SALTS - 1))))
-    return salted_facts.join(salted_cands, ["channel", day_col, "_salt"], "left").drop("_salt")
-
-
-def pick_campaign(key: Column, salt: str = "campaign") -> Column:
-    """One live campaign chosen uniformly and reproducibly from the visit key, or null."""
-    n = F.size(F.col("candidates"))
-    idx = F.pmod(F.xxhash64(F.lit(salt), key), n) + F.lit(1)
-    return F.when(F.col("candidates").isNotNull() & (n > 0), F.element_at(F.col("candidates"), idx.cast("int")))
-
-
-def live_count(col: str = "candidates") -> Column:
-    # The size of null depends on the session's settings.
-    return F.when(F.col(col).isNull(), 0).otherwise(F.size(F.col(col)))
+    first, last = day_bounds(visits)
+    days = campaign_days(campaigns, channels, first, last)
+    return days.limit(0) if first is None else days
 
 
 def attribute(visits: DataFrame, campaigns: DataFrame, channels: DataFrame,
               key_col: str = "visit_key", bounds_from: DataFrame | None = None) -> DataFrame:
-    """Add ``campaign_id`` and ``discount_pct`` (0 without a campaign) to distinct visits."""
-    facts = visits.withColumn("_day", F.to_date("timestamp"))
-    joined = attach_candidates(facts, campaigns, channels, key_col, "_day", bounds_from)
-    chosen = pick_campaign(F.col(key_col))
-    return joined.withColumn("_pick", chosen).select(
-        *[c for c in visits.columns],
-        F.col("_pick.campaign_id").alias("campaign_id"),
-        F.coalesce(F.col("_pick.discount_pct"), F.lit(0.0)).alias("discount_pct"),
-    )
+    """Add ``campaign_id`` and ``discount_pct`` (0 without a campaign) to distinct visits.
+
+    One of the live campaigns is chosen uniformly and reproducibly from ``key_col``.
+    ``bounds_from`` may name a cheaper table with the same ``timestamp`` values.
+    """
+    days = live_days(bounds_from if bounds_from is not None else visits, campaigns, channels).withColumnRenamed("day", "_day")
+    keys = ["channel", "_day"]
+    counts = days.groupBy(*keys).agg(F.count(F.lit(1)).alias("_live"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("campaign_id")).cast("bigint") - 1
+    places = days.select(*keys, "campaign_id", F.col("discount_pct").alias("_discount"), place.alias("_place"))
+    key_hash = F.xxhash64(F.lit("campaign"), F.col(key_col))
+    # Visits without a live campaign get places that no campaign has, to spread them too.
+    chosen = F.coalesce(F.pmod(key_hash, F.col("_live")), -1 - F.pmod(key_hash, F.lit(UNMATCHED_SPREAD)))
+    joined = visits.withColumn("_day", F.to_date("timestamp")).join(counts, keys, "left") \
+        .withColumn("_place", chosen).join(places, [*keys, "_place"], "left")
+    return joined.select(*visits.columns, "campaign_id", F.coalesce("_discount", F.lit(0.0)).alias("discount_pct"))
 
 
 def match_campaigns(visits: DataFrame, campaigns: DataFrame, channels: DataFrame) -> DataFrame:
     """Every pair of a distinct visit and a campaign live on its day."""
     distinct = visits.select("visit_key", "channel", "timestamp").dropDuplicates(["visit_key"])
-    facts = distinct.withColumn("visit_date", F.to_date("timestamp")).drop("timestamp")
-    joined = attach_candidates(facts, campaigns, channels, "visit_key", "visit_date", visits)
-    return joined.where(F.col("candidates").isNotNull()).select(
-        "visit_key", F.explode("candidates").alias("c"), "visit_date"
-    ).select("visit_key", "c.campaign_id", "c.discount_pct", "visit_date")
+    days = live_days(visits, campaigns, channels).withColumnRenamed("day", "visit_date")
+    return distinct.withColumn("visit_date", F.to_date("timestamp")).join(days, ["channel", "visit_date"]) \
+        .select("visit_key", "campaign_id", "discount_pct", "visit_date")
 
 
 def attribution_coverage(visits: DataFrame, campaigns: DataFrame, channels: DataFrame) -> DataFrame:
     """Per channel: visits by number of live campaigns, and campaigns no visit reaches."""
     distinct = visits.select("visit_key", "channel", "timestamp").dropDuplicates(["visit_key"])
-    facts = distinct.withColumn("_day", F.to_date("timestamp")).drop("timestamp")
-    joined = attach_candidates(facts, campaigns, channels, "visit_key", "_day", visits)
+    per_day = distinct.groupBy("channel", F.to_date("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("visits"))
+    days = live_days(visits, campaigns, channels)
+    live = days.groupBy("channel", "day").agg(F.count(F.lit(1)).alias("live"))
     paid = channels.select("channel", F.col("is_paid"))
-    n_live = live_count()
-    per_channel = joined.join(paid, "channel", "left").groupBy("channel").agg(
-        F.count(F.lit(1)).alias("visits"),
-        F.sum(F.when(F.col("is_paid"), 1).otherwise(0)).alias("paid_visits"),
-        F.sum(F.when(n_live >= 1, 1).otherwise(0)).alias("attributable"),
-        F.sum(F.when(n_live >= 2, 1).otherwise(0)).alias("contested"),
-        F.sum(F.when(F.col("is_paid") & (n_live == 0), 1).otherwise(0)).alias("unmatched_paid"),
+    n_live = F.coalesce(F.col("live"), F.lit(0))
+    number = lambda which: F.sum(F.when(which, F.col("visits")).otherwise(0))
+    per_channel = per_day.join(live, ["channel", "day"], "left").join(paid, "channel", "left").groupBy("channel").agg(
+        F.sum("visits").alias("visits"), number(F.col("is_paid")).alias("paid_visits"),
+        number(n_live >= 1).alias("attributable"), number(n_live >= 2).alias("contested"),
+        number(F.col("is_paid") & (n_live == 0)).alias("unmatched_paid"),
     )
-    visit_days = facts.select("channel", "_day").distinct().withColumnRenamed("_day", "day")
-    reached = campaign_days(campaigns, channels).join(visit_days, ["channel", "day"], "left_semi") \
-        .select("campaign_id").distinct()
+    reached = days.join(per_day, ["channel", "day"], "left_semi").select("campaign_id").distinct()
     idle = campaigns.join(paid_channel_names(channels), "channel", "left_semi") \
         .join(reached, "campaign_id", "left_anti").groupBy("channel").agg(F.count(F.lit(1)).alias("idle_campaigns"))
     return channels.select("channel").join(per_channel, "channel", "left").join(idle, "channel", "left").select(

@@ -46,9 +46,9 @@ def input_bytes(df: DataFrame) -> int | None:
     return sum(sizes)
 
 
-def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Partition count of about ``target_bytes`` of input each, never fewer than the shuffle default."""
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES, floor: int | None = None) -> int:
+    """Partition count of about ``target_bytes`` of input each, at least ``floor`` (default: the shuffle default)."""
+    floor = floor or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = input_bytes(df)
     if size is None:
         return floor
@@ -95,18 +95,8 @@ def number_frozen(frozen: DataFrame, offset: int | Column = 0, number_col: str =
     return numbered.drop("_part", "_pos", "_start")
 
 
-# Inputs with at most this many rows (checked with a bounded count) are
-# numbered by one sort in one task.
-SMALL_ROWS = 100_000
-
-
 def number_rows(df: DataFrame, order_cols: Sequence[Column | str], offset: int | Column = 0,
                 number_col: str = "number", dedupe_on: Sequence[str] | None = None) -> DataFrame:
     """Number rows 1..n (plus offset) in the order of ``order_cols``, which must be unique."""
-    rows = df.dropDuplicates(list(dedupe_on)) if dedupe_on else df
-    offset_col = offset if isinstance(offset, Column) else F.lit(int(offset))
-    if rows.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
-        rank = F.row_number().over(Window.orderBy(*order_cols))
-        return rows.withColumn(number_col, (offset_col + rank).cast("bigint"))
-    frozen = freeze_positions(range_sorted(rows, order_cols))
+    frozen = freeze_positions(range_sorted(df, order_cols, dedupe_on))
     return number_frozen(frozen, offset, number_col).drop(ROW_TAG)

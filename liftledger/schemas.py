@@ -54,6 +54,14 @@ CHANNELS = _struct(
 
 PRODUCTS = _struct(("product", _S), ("base_price_usd", _D), ("category", _S))
 
+CHANNEL_REPORT = _struct(
+    ("day", _DATE), ("channel", _S), ("sessions", _L), ("conversions", _L), ("cvr", _D),
+    ("revenue_usd", _D), ("spend_usd", _D), ("roas", _D),
+)
+
+# Visits that could not be ingested, and whether another copy of the visit was.
+REJECTED_VISITS = T.StructType([*VISITS.fields, *_struct(("reason", _S), ("rows", _L), ("accepted", _B)).fields])
+
 # Schemas by table name. The stored orders table is named `orders` in the
 # store and `purchases` where it is handed over as a file.
 SCHEMAS: dict[str, T.StructType] = {
@@ -65,6 +73,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "campaign_plans": CAMPAIGN_PLANS,
     "channels": CHANNELS,
     "products": PRODUCTS,
+    "channel_report": CHANNEL_REPORT,
+    "rejected_visits": REJECTED_VISITS,
 }
 
 # Columns that must never be null; a load with a null here is rejected.
@@ -80,10 +90,8 @@ REQUIRED: dict[str, tuple[str, ...]] = {
 }
 REQUIRED["purchases"] = REQUIRED["orders"]
 
-# Day column each fact table is partitioned on in the store, and the
-# clustering columns rows are sorted by within a day.
-DAY_COLUMN = {"sessions": "session_date", "orders": "order_date"}
-CLUSTER_COLUMNS = {"sessions": ("channel", "converted"), "orders": ("channel", "product")}
+# Columns that the rows of a day are sorted by in the store.
+CLUSTER_COLUMNS = {"sessions": ("channel", "converted"), "orders": ("channel", "product"), "channel_report": ("channel",)}
 
 # Prefix and minimum digits of each generated ID.
 ID_FORMATS = {"campaigns": ("CMP", 4), "sessions": ("S", 7), "orders": ("ORD", 7)}

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -39,3 +39,10 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's output."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/liftledger/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back, so that later steps don't compute it again."""
+    path = scratch_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

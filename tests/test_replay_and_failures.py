@@ -106,12 +106,11 @@ def test_repair_removes_copies_in_other_batches(spark):
     store = _store(spark)
     maintenance.load_history(store, t.campaigns, t.sessions.dropDuplicates(["session_id"]), t.purchases.dropDuplicates(["order_id"]))
     ingest.ingest_increment(store, t.visits, t.campaign_plans, t.channels, t.products, "2026-03-12")
-    before, started = _tables(store), store.begin("arrival-2026-03-12")
+    before = _tables(store)
     # The history arrives once more under a later label, orders twice in one batch.
-    store.put_batch(t.sessions, "sessions", "second")
-    store.put_batch(t.purchases.union(t.purchases), "orders", "second")
+    store.append(t.sessions, "sessions", "second")
+    store.append(t.purchases.union(t.purchases), "orders", "second")
     maintenance.repair_duplicates(store)
     assert _tables(store) == before
-    assert store.begin("arrival-2026-03-12") == started
     ingest.ingest_increment(store, t.visits, t.campaign_plans, t.channels, t.products, "2026-03-12")
     assert _tables(store) == before

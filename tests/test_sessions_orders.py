@@ -71,13 +71,29 @@ def test_match_campaigns_equals_brute_force(spark):
     assert got == want
 
 
-def test_salted_candidate_join_equals_broadcast(spark):
-    f = fixtures.frames(spark)
-    facts = f["visits"].select("visit_key", "channel", F.to_date("timestamp").alias("day"))
-    a = attribution.attach_candidates(facts, f["campaigns"], f["channels"], "visit_key", "day")
-    b = attribution.attach_candidates(facts, f["campaigns"], f["channels"], "visit_key", "day", broadcast_limit=0)
-    norm = lambda df: sorted((r["visit_key"], tuple(x["campaign_id"] for x in (r["candidates"] or []))) for r in df.collect())
-    assert norm(a) == norm(b)
+def test_attribution_is_even_and_gathers_no_campaigns(spark):
+    # Made-up visits of one day on which four campaigns are live, and of one day without any.
+    day, windows = dt.datetime(2025, 3, 1), [(0, 0), (-3, 0), (0, 9), (-40, 400), (1, 5), (2, 1)]
+    campaigns = spark.createDataFrame(
+        [(f"CMP{i:04d}", "email", None, (day + dt.timedelta(a)).date(), (day + dt.timedelta(b)).date(), i / 10, None, None)
+         for i, (a, b) in enumerate(windows)], schemas.CAMPAIGNS)
+    visits = spark.range(4000).select(
+        F.col("id").alias("visit_key"), F.lit("email").alias("channel"),
+        (F.lit(day) + F.when(F.col("id") % 4 == 0, F.expr("interval -100 day")).otherwise(F.expr("interval 5 hour"))).cast("timestamp_ntz").alias("timestamp"))
+    channels = fixtures.frames(spark)["channels"]
+    picks = []
+    for threshold in ("10m", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            frame = attribution.attribute(visits, campaigns, channels)
+            picks.append(sorted(map(tuple, frame.select("visit_key", F.coalesce("campaign_id", F.lit("none")), "discount_pct").collect())))
+            assert "collect_list" not in frame._jdf.queryExecution().toString()
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert picks[0] == picks[1] and all((c == "none") == (k % 4 == 0) for k, c, _ in picks[0])
+    counts = [sum(c == f"CMP{i:04d}" for _, c, _ in picks[0]) for i in range(6)]
+    assert counts[4:] == [0, 0] and all(650 < n < 850 for n in counts[:4])
+    assert all(d == (0 if c == "none" else int(c[3:]) / 10) for _, c, d in picks[0])
 
 
 def test_overlapping_campaigns_equals_all_pairs_check(spark):
@@ -100,10 +116,7 @@ def test_overlapping_campaigns_equals_all_pairs_check(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("small_rows", [0, 100_000])
-def test_numbering_is_gap_free_in_order(spark, monkeypatch, small_rows):
-    from liftledger.operators import numbering
-    monkeypatch.setattr(numbering, "SMALL_ROWS", small_rows)
+def test_numbering_is_gap_free_in_order(spark):
     rnd = random.Random(3)
     keys = rnd.sample(range(10**12), 5000)
     df = spark.createDataFrame([(k, k % 13) for k in keys], "k long, g long").repartition(7)
