@@ -19,7 +19,7 @@ from liftledger.operators import campaigns as campaign_ops
 from liftledger.operators import sessions as session_ops
 from liftledger.operators.joins import lookup_join
 from liftledger.operators.numbering import number_rows
-from liftledger.plans import ingest, maintenance, reports, spend, summaries, views
+from liftledger.plans import ingest, maintenance, reports, spend, summaries, upkeep, views
 from liftledger.settings import scratch_root
 from liftledger.sources.store import TableStore
 from liftledger.sources.tables import InputTables
@@ -359,6 +359,12 @@ def attributed_revenue_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.attributed_revenue_by_tier(_t(spark, data_dir).purchases)
 
 
+def compare_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's revenue when credited alone, and when all campaigns live for an order share it."""
+    t = _t(spark, data_dir)
+    return reports.compare_attribution(t.campaigns, t.purchases, t.channels)
+
+
 def top_campaigns_by_roas(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k campaigns with the best ROAS among those with spend."""
     t = _t(spark, data_dir)
@@ -474,6 +480,21 @@ def backfill_arrivals(spark: SparkSession, data_dir: str, first_day=None, last_d
     return ingest.backfill_arrivals(store, t.visits, t.campaign_plans, t.channels, t.products, first_day, last_day)
 
 
+def refresh_channel_report(spark: SparkSession, data_dir: str, day=None, root: str | None = None) -> DataFrame:
+    """Store the daily channel report, ingest one arrival day and renew only the report days that changed.
+
+    ``day`` defaults to the arrival day with most distinct visits.
+    """
+    t = _t(spark, data_dir)
+    store = _store(spark, "channel-report", root)
+    if not store.exists("sessions"):
+        _load_given_history(store, t)
+    upkeep.refresh_channel_report(store)
+    day = day or feed.busiest_arrival_day(feed.distinct_visits(t.visits, "received_at"))
+    ingest.backfill_arrivals(store, t.visits, t.campaign_plans, t.channels, t.products, day, day)
+    return upkeep.refresh_channel_report(store)
+
+
 def quarantine_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write accepted and quarantined visits; return one row per visit_key and reason."""
     t = _t(spark, data_dir)

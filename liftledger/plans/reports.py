@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftledger.functions.money import money
-from liftledger.operators.attribution import valid_window
+from liftledger.operators.attribution import campaign_days, valid_window
 from liftledger.plans.spend import (
     attributed_session_days, budget_spend_days, distinct_orders, distinct_sessions,
 )
@@ -308,3 +308,24 @@ def reconcile_views(campaigns: DataFrame, sessions: DataFrame, orders: DataFrame
     agrees = F.when(exact, F.col("left_value") == F.col("right_value")) \
         .otherwise(F.abs(F.col("left_value") - F.col("right_value")) < F.lit(0.005))
     return out.select("check_name", "left_value", "right_value", agrees.alias("agrees"))
+
+
+def compare_attribution(campaigns: DataFrame, orders: DataFrame, channels: DataFrame) -> DataFrame:
+    """Each campaign's orders and revenue when it is credited alone, and when all live campaigns share an order equally.
+
+    Orders are summed per channel and day before they meet the campaigns live then, so
+    no order is paired with its campaigns.
+    """
+    own = distinct_orders(orders.select("order_id", "order_date", "channel", "campaign_id", "revenue_usd"))
+    totals = [F.count(F.lit(1)).alias("orders"), F.sum(money(F.col("revenue_usd"))).cast(DEC).alias("revenue")]
+    single = own.where("campaign_id is not null").groupBy("campaign_id").agg(*totals)
+    days = campaign_days(campaigns, channels)
+    live = days.groupBy("channel", "day").agg(F.count(F.lit(1)).alias("live"))
+    part = own.groupBy("channel", F.col("order_date").alias("day")).agg(*totals).join(live, ["channel", "day"]).select(
+        "channel", "day", (F.col("orders") / F.col("live")).alias("orders"), (F.col("revenue").cast("double") / F.col("live")).alias("revenue"))
+    shared = days.join(part, ["channel", "day"]).groupBy("campaign_id").agg(
+        F.sum("orders").alias("shared_orders"), F.sum("revenue").alias("shared_revenue"))
+    rows = campaigns.select("campaign_id").join(single, "campaign_id", "left").join(shared, "campaign_id", "left")
+    amount = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    return rows.select("campaign_id", _zero("orders").alias("single_orders"), amount("revenue").alias("single_revenue_usd"),
+                       amount("shared_orders").alias("shared_orders"), amount("shared_revenue").alias("shared_revenue_usd"))
