@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +22,7 @@ from liftledger.llm.text_arrays import text_blocks
 
 # Bytes before the one that is predicted.
 ORDER = 3
-# The tree keeps the most frequent runs of four bytes, this many over all languages.
+# The tree keeps this many runs of four bytes, the most frequent ones of each language in turn.
 MOST_RUNS = 1_000_000
 # Entries of the table of costs (contexts x bytes x languages), which every worker holds.
 MOST_CELLS = 12_000_000
@@ -105,9 +106,11 @@ def context_trees(languages: np.ndarray, runs: np.ndarray, counts: np.ndarray) -
     codes = [np.zeros(len(runs), np.int64)]
     for k in range(1, ORDER + 1):
         codes.append(codes[-1] + parts[k] * size ** (k - 1))
-    # The most frequent contexts of any length; a context is never rarer than its extensions.
+    # The most frequent contexts of any length, each language counting alike; a context is
+    # never rarer than its extensions. Whole numbers add up without rounding.
     known = [np.unique(c, return_inverse=True) for c in codes]
-    totals = [np.bincount(place, counts, len(values)) for values, place in known]
+    shares = np.ceil(counts * (1e12 / np.bincount(lang, counts, len(names))[lang]))
+    totals = [np.bincount(place, shares, len(values)) for values, place in known]
     order = np.repeat(np.arange(ORDER + 1), [len(t) for t in totals])
     most = max(1, MOST_CELLS // (size * max(1, len(names))))
     chosen = np.zeros(len(order), bool)
@@ -146,7 +149,9 @@ def learn(labelled: DataFrame) -> ContextTrees:
     """Count all texts with a language; needs columns text and lang. Rows with a null in either are left out."""
     rows = labelled.where("lang is not null and text is not null").select("lang", "text")
     counted = rows.mapInArrow(_runs, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
-    found = counted.orderBy(F.desc("n"), "lang", "run").limit(MOST_RUNS).toPandas()
+    # A small language keeps its runs beside a large one.
+    rank = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("n"), "run"))
+    found = counted.withColumn("rank", rank).orderBy("rank", "lang").limit(MOST_RUNS).drop("rank").toPandas()
     return context_trees(found["lang"].to_numpy(object), found["run"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from liftledger.llm.tables import stored
+from liftledger.llm.tables import brought_back, set_aside, stored
 from liftledger.operators.joins import fits_broadcast, lookup_join
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -93,5 +93,6 @@ def with_copies(docs: DataFrame, weights: Callable[[Column], Column] = cycled_we
 def mix_sources(docs: DataFrame, weights: Callable[[Column], Column] = cycled_weights,
                 most: int = MOST_REPEATS, seed: int = 17) -> DataFrame:
     """The mix itself: ``docs`` with each row repeated or left out, columns as given."""
-    rows = with_copies(docs, weights, most, seed).where("copies > 0")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    used = "doc_id", "text", "source"
+    rows = with_copies(set_aside(docs, *used), weights, most, seed).where("copies > 0")
+    return brought_back(rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs, *used)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from liftledger.llm.tables import stored
+from liftledger.llm.tables import brought_back, set_aside, stored
 from liftledger.operators.joins import lookup_join
 
 # Possessive quantifiers and the look-behind keep matching linear on very long
@@ -170,9 +170,8 @@ def spans_text(spans: Column) -> Column:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with each piece of personal data replaced by its kind in brackets, like ``[email]``."""
-    others = [c for c in docs.columns if c != "text"]
-    rows = find_personal_data(docs.select(*others, "text"), [*others, "text"])
+    """``docs`` with each piece of personal data replaced by its kind in brackets, like ``[email]``; other columns stay."""
+    rows = find_personal_data(set_aside(docs, "text"), ["others", "text"])
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["rank"].alias("rank"))))
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
     text = F.col("text")
@@ -183,4 +182,4 @@ def redact(docs: DataFrame) -> DataFrame:
                                            F.lit("["), F.element_at(F.lit(KINDS), s["rank"]), F.lit("]")).alias("text")))
     clean = F.aggregate(ordered, start, step, lambda done: F.concat(
         done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
-    return rows.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(text)).select(*docs.columns)
+    return brought_back(rows.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(text)), docs, "text")

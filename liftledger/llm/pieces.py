@@ -212,7 +212,8 @@ def piece_model(path: str) -> PieceModel:
 def encode_texts(df: DataFrame, model_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``df`` with the piece ids of column ``text`` in column ``ids`` instead of the text.
 
-    Null and empty texts have no ids. All workers must see ``model_path``.
+    Null and empty texts have no ids. A column that has the name of ``ids`` is replaced;
+    all others stay. All workers must see ``model_path``.
     """
     kept = [f for f in df.schema.fields if f.name not in (text, ids)]
     names = [f.name for f in kept]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.llm.tables import stored
+from liftledger.llm.tables import brought_back, set_aside, stored
 from liftledger.operators.joins import lookup_join
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -134,4 +134,5 @@ def judge(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass all rules, columns as given."""
-    return judge(docs).where("kept").select(*docs.columns)
+    used = "text", "lang", "source"
+    return brought_back(judge(set_aside(docs, *used)).where("kept"), docs, *used)
