@@ -19,7 +19,7 @@ from liftledger.operators import campaigns as campaign_ops
 from liftledger.operators import sessions as session_ops
 from liftledger.operators.joins import lookup_join
 from liftledger.operators.numbering import number_rows
-from liftledger.plans import ingest, maintenance, reports, spend, summaries, upkeep, views
+from liftledger.plans import ingest, maintenance, periods, reports, spend, summaries, upkeep, views
 from liftledger.settings import scratch_root
 from liftledger.sources.store import TableStore
 from liftledger.sources.tables import InputTables
@@ -495,6 +495,13 @@ def refresh_channel_report(spark: SparkSession, data_dir: str, day=None, root: s
     return upkeep.refresh_channel_report(store)
 
 
+def summarise_periods(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store a small summary per visit day and channel, then answer months, quarters and the whole feed from them."""
+    store = _store(spark, "daily-visits", root)
+    periods.add_visits(store, _t(spark, data_dir).visits)
+    return periods.summarise_periods(store)
+
+
 def quarantine_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write accepted and quarantined visits; return one row per visit_key and reason."""
     t = _t(spark, data_dir)

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftledger.settings import stored
+
 # Tasks that visits without a live campaign are spread over.
 UNMATCHED_SPREAD = 1024
 
@@ -77,9 +79,13 @@ def attribute(visits: DataFrame, campaigns: DataFrame, channels: DataFrame,
     """
     days = live_days(bounds_from if bounds_from is not None else visits, campaigns, channels).withColumnRenamed("day", "_day")
     keys = ["channel", "_day"]
-    counts = days.groupBy(*keys).agg(F.count(F.lit(1)).alias("_live"))
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("campaign_id")).cast("bigint") - 1
-    places = days.select(*keys, "campaign_id", F.col("discount_pct").alias("_discount"), place.alias("_place"))
+    group = Window.partitionBy(*keys)
+    place = F.row_number().over(group.orderBy("campaign_id")).cast("bigint") - 1
+    # Written out, so that Spark knows the size and doesn't shuffle the visits for a small table.
+    places = stored(days.select(*keys, "campaign_id", F.col("discount_pct").alias("_discount"), place.alias("_place"),
+                                F.count(F.lit(1)).over(group).alias("_live")), "live-campaigns")
+    counts = places.where("_place = 0").select(*keys, "_live")
+    places = places.drop("_live")
     key_hash = F.xxhash64(F.lit("campaign"), F.col(key_col))
     # Visits without a live campaign get places that no campaign has, to spread them too.
     chosen = F.coalesce(F.pmod(key_hash, F.col("_live")), -1 - F.pmod(key_hash, F.lit(UNMATCHED_SPREAD)))

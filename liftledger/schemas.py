@@ -59,6 +59,9 @@ CHANNEL_REPORT = _struct(
     ("revenue_usd", _D), ("spend_usd", _D), ("roas", _D),
 )
 
+# Sketches of distinct visits and of their durations.
+DAILY_VISITS = _struct(("day", _DATE), ("channel", _S), ("visits", T.BinaryType()), ("durations", T.BinaryType()))
+
 # Visits that could not be ingested, and whether another copy of the visit was.
 REJECTED_VISITS = T.StructType([*VISITS.fields, *_struct(("reason", _S), ("rows", _L), ("accepted", _B)).fields])
 
@@ -75,6 +78,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "products": PRODUCTS,
     "channel_report": CHANNEL_REPORT,
     "rejected_visits": REJECTED_VISITS,
+    "daily_visits": DAILY_VISITS,
 }
 
 # Columns that must never be null; a load with a null here is rejected.
@@ -91,7 +95,8 @@ REQUIRED: dict[str, tuple[str, ...]] = {
 REQUIRED["purchases"] = REQUIRED["orders"]
 
 # Columns that the rows of a day are sorted by in the store.
-CLUSTER_COLUMNS = {"sessions": ("channel", "converted"), "orders": ("channel", "product"), "channel_report": ("channel",)}
+CLUSTER_COLUMNS = {"sessions": ("channel", "converted"), "orders": ("channel", "product"), "channel_report": ("channel",),
+                   "daily_visits": ("channel",)}
 
 # Prefix and minimum digits of each generated ID.
 ID_FORMATS = {"campaigns": ("CMP", 4), "sessions": ("S", 7), "orders": ("ORD", 7)}

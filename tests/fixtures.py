@@ -10,23 +10,14 @@ from liftledger import schemas
 D = dt.date
 T = dt.datetime
 
+# Three channels that campaigns run on and one that is free.
 CHANNEL_ROWS = [
-    ("organic_search", False, 0.25, 0.030, -0.5, 150, 4),
-    ("paid_search", True, 0.20, 0.050, -1.0, 110, 2),
-    ("email", True, 0.15, 0.080, -2.0, 200, 6),
-    ("social_organic", False, 0.15, 0.020, -0.6, 80, 2),
-    ("paid_social", True, 0.15, 0.040, -1.5, 95, 3),
-    ("direct", False, 0.06, 0.035, -0.8, 220, 5),
-    ("referral", False, 0.04, 0.025, -0.7, 140, 3),
+    ("direct", False, 0.4, 0.01, -0.1, 60, 1),
+    *[(name, True, 0.2, 0.02, -1.0, 90, 2) for name in ("email", "paid_search", "paid_social")],
 ]
 
-PRODUCT_ROWS = [
-    ("form_builder", 240.0, "software"),
-    ("map_viewer", 60.0, "software"),
-    ("site_review", 130.0, "services"),
-    ("sql_course", 80.0, "education"),
-    ("mail_relay", 35.0, "software"),
-]
+# A round price, one whose discounts end in cents, and one whose margin at visit 9 ends in half a cent.
+PRODUCT_ROWS = [("fountain_pen", 45.0, "pens"), ("notebook", 12.5, "paper"), ("ink", 13.0, None)]
 
 CAMPAIGN_ROWS = [
     ("CMP0001", "email", "Email – one", D(2025, 1, 1), D(2025, 1, 3), 0.10, 100.0, 1.0),
@@ -37,15 +28,15 @@ CAMPAIGN_ROWS = [
 
 # visit_key, timestamp, channel, converted, product, quantity, cogs_rate
 _VISITS = [
-    (1, T(2025, 1, 1, 0, 0), "email", True, "form_builder", 1, 0.30),
+    (1, T(2025, 1, 1, 0, 0), "email", True, "fountain_pen", 1, 0.30),
     (2, T(2025, 1, 2, 12, 0), "email", False, None, None, None),
-    (3, T(2025, 1, 3, 9, 30), "email", True, "map_viewer", 2, 0.25),
-    (4, T(2025, 1, 4, 23, 59), "email", True, "site_review", 1, 0.40),
-    (5, T(2025, 1, 5, 0, 0), "email", True, "mail_relay", 3, 0.45),
+    (3, T(2025, 1, 3, 9, 30), "email", True, "notebook", 2, 0.25),
+    (4, T(2025, 1, 4, 23, 59), "email", True, "fountain_pen", 1, 0.40),
+    (5, T(2025, 1, 5, 0, 0), "email", True, "notebook", 3, 0.45),
     (6, T(2025, 1, 5, 8, 0), "email", False, None, None, None),
     (7, T(2025, 1, 5, 9, 0), "email", False, None, None, None),
     (8, T(2025, 1, 2, 10, 0), "paid_search", False, None, None, None),
-    (9, T(2025, 1, 2, 11, 0), "direct", True, "sql_course", 1, 0.335),
+    (9, T(2025, 1, 2, 11, 0), "direct", True, "ink", 1, 0.335),
 ]
 
 # Campaigns each visit may be attributed to (visit 3 lies in an overlap).

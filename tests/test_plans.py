@@ -34,17 +34,15 @@ def test_report_scans_only_needed_columns(spark):
     assert "device" not in plan and "pages_viewed" not in plan
 
 
-def test_sessions_build_uses_one_exchange_for_visits(spark):
+def test_visits_are_attributed_without_a_shuffle_of_their_own(spark):
     from liftledger.operators.attribution import attribute
-    from liftledger.operators.numbering import partitions_for
     from liftledger.sources.tables import InputTables
 
     t = InputTables(spark, data_dir("sf0.001"))
-    distinct = t.visits.dropDuplicates(["visit_key"])
-    ranged = distinct.repartitionByRange(partitions_for(distinct), "visit_key")
-    plan = _plan(attribute(ranged, t.campaigns, t.channels).orderBy("visit_key"))
-    assert plan.count("rangepartitioning(visit_key") == 1
-    assert "BroadcastHashJoin" in plan
+    live = jobs.union_campaigns(spark, data_dir("sf0.001"))
+    plan = _plan(attribute(t.visits.dropDuplicates(["visit_key"]), live, t.channels))
+    assert plan.count("hashpartitioning(visit_key") == 1
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_hot_visit_key_is_combined_before_the_shuffle(spark):

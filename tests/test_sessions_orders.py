@@ -38,10 +38,10 @@ def test_orders_are_numbered_in_session_order_and_priced(spark):
         ("ORD0000001", "S0000001"), ("ORD0000002", "S0000003"), ("ORD0000003", "S0000004"),
         ("ORD0000004", "S0000005"), ("ORD0000005", "S0000009")]
     by_session = {o["session_id"]: o for o in orders}
-    assert (by_session["S0000001"]["final_price_usd"], by_session["S0000001"]["gross_margin_usd"]) == (216.00, 151.20)
-    assert by_session["S0000009"]["gross_margin_usd"] == 53.20
+    assert (by_session["S0000001"]["final_price_usd"], by_session["S0000001"]["gross_margin_usd"]) == (40.50, 28.35)
+    assert by_session["S0000009"]["gross_margin_usd"] == 8.65
     s3 = by_session["S0000003"]
-    want_final = {0.10: 54.00, 0.20: 48.00}[s3["discount_pct"]]
+    want_final = {0.10: 11.25, 0.20: 10.00}[s3["discount_pct"]]
     assert (s3["final_price_usd"], s3["revenue_usd"]) == (want_final, round(want_final * 2, 2))
     assert by_session["S0000004"]["order_date"] == dt.date(2025, 1, 4)
 
