@@ -151,8 +151,11 @@ def learn(labelled: DataFrame) -> ContextTrees:
     counted = rows.mapInArrow(_runs, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
     # A small language keeps its runs beside a large one.
     rank = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("n"), "run"))
-    found = counted.withColumn("rank", rank).orderBy("rank", "lang").limit(MOST_RUNS).drop("rank").toPandas()
-    return context_trees(found["lang"].to_numpy(object), found["run"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
+    found = counted.withColumn("rank", rank).orderBy("rank", "lang").limit(MOST_RUNS).drop("rank").toArrow()
+    # One string per language, not one per run, keeps the driver's memory small.
+    codes = found["lang"].combine_chunks().dictionary_encode()
+    languages = np.array(codes.dictionary.to_pylist(), object)[codes.indices.to_numpy()]
+    return context_trees(languages, found["run"].to_numpy(), found["n"].to_numpy())
 
 
 def predict(docs: DataFrame, trees: ContextTrees) -> DataFrame:
