@@ -4,10 +4,10 @@ from liftledger.functions.hashing import stable_hash, unit_interval, weighted_pi
 from liftledger.functions.ids import format_id, parse_id
 from liftledger.functions.money import cents, decimal_rate, money, round_money
 from liftledger.functions.text import campaign_label, format_count, format_dollars, format_percent
-from liftledger.functions.model import clamp, day_of, discount_lift, expected_cvr, within_days
+from liftledger.functions.model import clamp, clock_micros, day_of, discount_lift, expected_cvr, within_days
 
 __all__ = [
     "stable_hash", "unit_interval", "weighted_pick", "format_id", "parse_id", "cents",
     "decimal_rate", "money", "round_money", "campaign_label", "format_count",
-    "format_dollars", "format_percent", "clamp", "expected_cvr", "discount_lift", "day_of", "within_days",
+    "format_dollars", "format_percent", "clamp", "expected_cvr", "discount_lift", "clock_micros", "day_of", "within_days",
 ]

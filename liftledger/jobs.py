@@ -19,13 +19,13 @@ from liftledger.operators import campaigns as campaign_ops
 from liftledger.operators import sessions as session_ops
 from liftledger.operators.joins import lookup_join
 from liftledger.operators.numbering import number_rows
-from liftledger.plans import ingest, maintenance, periods, reports, spend, summaries, upkeep, views
+from liftledger.plans import history, ingest, maintenance, periods, reports, spend, summaries, upkeep, views
 from liftledger.settings import scratch_root
 from liftledger.sources.store import TableStore
 from liftledger.sources.tables import InputTables
-from liftledger.streaming import counters
+from liftledger.streaming import budgets, counters, outages
 from liftledger.streaming import ingest as stream_ingest
-from liftledger.streaming.feed import visit_source
+from liftledger.streaming.feed import table_source, visit_source
 
 # Visit files that a stream takes in one batch; a longer backlog takes several.
 STREAM_FILES = 64
@@ -377,6 +377,24 @@ def campaign_spend_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.campaign_spend_to_date(t.campaigns, t.purchases)
 
 
+def discount_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion by the discount that last ended on the channel, beside the channel's usual rate."""
+    t = _t(spark, data_dir)
+    return history.discount_aftermath(t.sessions, t.campaigns, t.channels)
+
+
+def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion, revenue and margin by channel, device and country, with all subtotals."""
+    t = _t(spark, data_dir)
+    return history.segment_report(t.sessions, t.purchases)
+
+
+def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's monthly change in revenue, split into traffic, conversion, basket and discount."""
+    t = _t(spark, data_dir)
+    return history.revenue_drivers(t.sessions, t.purchases)
+
+
 def reconcile_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, spend and order totals that must agree across the reports."""
     t = _t(spark, data_dir)
@@ -442,6 +460,23 @@ def stream_campaign_reach(spark: SparkSession, data_dir: str, root: str | None =
                                           f"{work}/checkpoint", file_pattern=pattern, max_files_per_trigger=STREAM_FILES)
 
 
+def tracking_outages(spark: SparkSession, data_dir: str, root: str | None = None,
+                     pause_minutes: int = outages.PAUSE_MINUTES) -> DataFrame:
+    """Spells of traffic per channel and the silences after them, from a streaming query over the visit table."""
+    work = root or scratch_root(spark, "stream-outages")
+    source, pattern = visit_source(spark, data_dir)
+    return outages.tracking_outages(spark, source, f"{work}/tables", f"{work}/checkpoint", file_pattern=pattern,
+                                    max_files_per_trigger=STREAM_FILES, pause_minutes=pause_minutes)
+
+
+def budget_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Click costs of each stored campaign and when they passed its budget, from the sessions read as a stream."""
+    work = root or scratch_root(spark, "stream-budgets")
+    source, pattern = table_source(spark, data_dir, "sessions")
+    return budgets.watch_budgets(spark, source, _t(spark, data_dir).campaigns, f"{work}/tables", f"{work}/checkpoint",
+                                 file_pattern=pattern, max_files_per_trigger=STREAM_FILES)
+
+
 def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export campaigns, sessions and purchases as header CSV folders."""
     t = _t(spark, data_dir)

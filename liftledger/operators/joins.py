@@ -9,7 +9,7 @@ they would all hash to the same task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Lookup rows a broadcast side may hold.
@@ -71,3 +71,17 @@ def require_known(df: DataFrame, lookup: DataFrame, key: str, what: str,
     known_only = {c: F.when(missing, F.raise_error(F.concat(F.lit(f"unknown {what}: "), F.coalesce(F.col(key), F.lit("NULL"))))
                             .cast(lookup.schema[c].dataType)).otherwise(F.col(c)) for c in columns}
     return joined.withColumns({**known_only, key: checked.cast(df.schema[key].dataType)}).drop(marker)
+
+
+def latest_before(points: DataFrame, events: DataFrame, key: str, time: str) -> DataFrame:
+    """``points`` with ``event``, the latest row of ``events`` with the same key and an earlier time; null if none.
+
+    ``events`` has at most one row per ``key`` and ``time``. Both tables are merged in
+    order of time, so no pairs arise. One task merges a key: reduce facts to one row
+    per key and time first.
+    """
+    # At equal times points come first, as an event must be earlier.
+    merged = points.select(key, time, F.lit(0).alias("_order"), F.struct(*points.columns).alias("_point")).unionByName(
+        events.select(key, time, F.lit(1).alias("_order"), F.struct(*events.columns).alias("event")), allowMissingColumns=True)
+    past = Window.partitionBy(key).orderBy(time, "_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return merged.withColumn("event", F.last("event", ignorenulls=True).over(past)).where("_order = 0").select("_point.*", "event")
