@@ -1,9 +1,11 @@
 """SentencePiece encoding and decoding with a byte-pair model, in vectorised merge rounds.
 
 No piece holds a space after another character, so texts are encoded word by
-word. The new words of a block form one flat array of symbols. In each round
-every word finds its best adjacent pair and merges the leftmost one; then the
-array is compacted, until no pair is left. Words met before come from a cache.
+word. Words are cut further between characters that no piece holds side by side,
+as no merge can cross such a place. The parts of a block's new words form one flat
+array of symbols. In each round every part finds its best adjacent pairs and merges
+them from the left; then the array is compacted, until no pair is left. Words met
+before come from a cache.
 """
 
 from __future__ import annotations
@@ -73,6 +75,8 @@ class PieceModel:
         self.pair_keys = np.append(np.array(keys, np.int64)[by_key], _NONE)
         self.pair_merged = np.append(np.array(merged, np.int64)[by_key], 0)
         self.pair_rank = np.append(order[self.pair_merged[:-1]], _NONE)
+        inner = {a + b for p in self.ids for a, b in zip(p, p[1:])}
+        self.neighbours = np.append(np.sort([self.symbols[a] * self.width + self.symbols[b] for a, b in inner]), _NONE)
         self.space_runs = {n: self.ids[SPACE * n] for n in range(1, 1 + max(map(len, self.ids))) if SPACE * n in self.ids}
         self.forget()
 
@@ -89,6 +93,27 @@ class PieceModel:
         at = np.searchsorted(self.pair_keys, key)
         return np.where(self.pair_keys[at] == key, self.pair_rank[at], _NONE), self.pair_merged[at]
 
+    def _together(self, hits: np.ndarray, symbols: np.ndarray, part: np.ndarray, rank: np.ndarray, merged: np.ndarray,
+                  last: np.ndarray) -> np.ndarray:
+        """Those of the best pairs that merge in this round: all that don't overlap, from the left.
+
+        Where a merge makes a pair that ranks no worse, that one may be next, so only the part's leftmost pair merges.
+        """
+        first = np.append(True, part[hits[1:]] != part[hits[:-1]])
+        if first.all():
+            return hits
+        run = np.append(True, hits[1:] != hits[:-1] + 1) | first
+        place = np.arange(len(hits))
+        alternate = (place - np.maximum.accumulate(np.where(run, place, 0))) % 2 == 0
+        hits, first = hits[alternate], first[alternate]
+        made, before, after = merged[hits], np.maximum(hits - 1, 0), np.minimum(hits + 2, len(symbols) - 1)
+        # The neighbour on the left may have merged just before.
+        left = np.where(np.append(False, hits[1:] == hits[:-1] + 2), np.append(-1, made[:-1]), symbols[before])
+        new_left = np.where((hits > 0) & ~last[before], self.pairs(left, made)[0], _NONE)
+        new_right = np.where(last[hits + 1], _NONE, self.pairs(made, symbols[after])[0])
+        clash = np.minimum(new_left, new_right) <= rank[hits]
+        return hits[first | ~np.isin(part[hits], part[hits[clash]])] if clash.any() else hits
+
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all words in one array, and the number of each word's ids."""
         text = "".join(words)
@@ -96,36 +121,40 @@ class PieceModel:
         distinct, place = np.unique(codes, return_inverse=True)
         # An unknown character is its code, negative; it merges with nothing.
         symbols = np.array([self.symbols.get(chr(c), -int(c) - 1) for c in distinct], np.int64)[place]
-        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        key = symbols[:-1] * self.width + symbols[1:]
+        apart = (owner[1:] != owner[:-1]) | (symbols[:-1] < 0) | (symbols[1:] < 0) | (self.neighbours[np.searchsorted(self.neighbours, key)] != key)
+        part = np.cumsum(np.append(False, apart)) if len(symbols) else owner
+        part_owner = owner[np.flatnonzero(np.append(True, apart))] if len(symbols) else owner
         # For each symbol, the rank of its pair with the next one, and what they merge to.
-        last = np.append(word[1:] != word[:-1], True)
+        last = np.append(apart, True)
         rank, merged = self.pairs(symbols, np.append(symbols[1:], -1))
         rank[last] = _NONE
-        done_symbols, done_words = [], []
+        done_symbols, done_parts = [], []
         while len(symbols):
-            begins = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            begins = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             best = np.minimum.reduceat(rank, begins)
             sizes = np.diff(np.append(begins, len(symbols)))
             kept = np.repeat(best != _NONE, sizes)
             hits = np.flatnonzero(kept & (rank == np.repeat(best, sizes)))
-            # Words without a pair are finished and leave the array.
+            # Parts without a pair are finished and leave the array.
             done_symbols.append(symbols[~kept])
-            done_words.append(word[~kept])
+            done_parts.append(part[~kept])
             if not len(hits):
                 break
-            hits = hits[np.append(True, word[hits[1:]] != word[hits[:-1]])]
+            hits = self._together(hits, symbols, part, rank, merged, last)
             symbols[hits] = merged[hits]
             last[hits] = last[hits + 1]
             kept[hits + 1] = False
             at = (np.cumsum(kept) - 1)[hits]
-            symbols, word, rank, merged, last = (x[kept] for x in (symbols, word, rank, merged, last))
+            symbols, part, rank, merged, last = (x[kept] for x in (symbols, part, rank, merged, last))
             # Only the pairs on both sides of a merged symbol are new.
             at = np.concatenate((at, at[at > 0] - 1))
             rank[at], merged[at] = self.pairs(symbols[at], symbols[np.minimum(at + 1, len(symbols) - 1)])
             rank[at[last[at]]] = _NONE
-        symbols, word = np.concatenate(done_symbols), np.concatenate(done_words)
-        order = np.argsort(word, kind="stable")
-        symbols, word = symbols[order], word[order]
+        symbols, part = np.concatenate(done_symbols), np.concatenate(done_parts)
+        order = np.argsort(part, kind="stable")
+        symbols, word = symbols[order], part_owner[part[order]]
         plain = (symbols >= 0) & (symbols < self.n_pieces)
         if not plain.all():
             back = {v: k for k, v in self.symbols.items() if v >= self.n_pieces}

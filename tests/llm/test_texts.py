@@ -120,6 +120,9 @@ def test_pieces_equal_the_library(docs, rows, no_docs):
     texts = ["".join(rng.choice("ab  \n▁é日the\\") for _ in range(rng.randrange(60))) for _ in range(3000)] + [" " * 77, "x" + " " * 31 + "é"]
     flat, counts = model.encode(texts)
     assert flat.tolist() == [i for t in texts for i in library.encode(t)] and counts.tolist() == [len(library.encode(t)) for t in texts]
+    # Long texts without spaces: words of a made-up text run together, and a few characters over and over.
+    long = [sentence(rng, 6000).replace(" ", ""), "a" * 5001, "ab" * 3000, "=-=" * 999, "日本" * 2000]
+    assert [model.encode([t])[0].tolist() for t in long] == library.encode(long)
 
 
 def test_conversations_fold_and_read_back(spark):
