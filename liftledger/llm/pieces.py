@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -46,14 +47,15 @@ class PieceModel:
         if any(SPACE in p.lstrip(SPACE) for p in self.ids) or any(p[:2] == SPACE * 2 and p.strip(SPACE) for p in self.ids):
             raise ValueError(f"{path}: pieces that span words are not supported")
         self.byte_ids = np.zeros(256, np.int64)
-        self.bytes = []
+        texts = []
         for i, p in enumerate(model.pieces):
             if p.type == BYTE:
                 self.byte_ids[int(p.piece[3:5], 16)] = i
-                self.bytes.append(bytes([int(p.piece[3:5], 16)]))
+                texts.append(bytes([int(p.piece[3:5], 16)]))
             else:
                 # Decoding drops control pieces and shows the unknown piece as this mark.
-                self.bytes.append({CONTROL: b"", UNKNOWN: " \u2047 ".encode()}.get(p.type, p.piece.replace(SPACE, " ").encode()))
+                texts.append({CONTROL: b"", UNKNOWN: " \u2047 ".encode()}.get(p.type, p.piece.replace(SPACE, " ").encode()))
+        self.texts = pa.array(texts, pa.binary())
         # Characters that occur in pieces only get symbols beyond the vocabulary.
         self.symbols = dict(self.ids)
         for c in sorted({c for p in self.ids for c in p} - self.ids.keys()):
@@ -226,10 +228,13 @@ class PieceModel:
         bounds = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))]
         return flat, np.diff(bounds)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids; the space that encoding puts first is dropped."""
-        text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if text[:1] == " " else text
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, empty for null; the space that encoding puts first is dropped."""
+        lengths = np.asarray(pc.fill_null(pc.list_value_length(rows), 0), np.int64)
+        offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self.texts.take(rows.flatten())), b"")
+        texts = (t.decode("utf-8", "replace") for t in joined.to_pylist())
+        return pa.array([t[1:] if t[:1] == " " else t for t in texts], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -270,7 +275,6 @@ def decode_ids(df: DataFrame, model_path: str, ids: str = "ids", text: str = "te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_path)
         for batch in batches:
-            made = pa.array([model.decode(row.as_py() or []) for row in batch.column(ids)], pa.string())
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), made], names=[*names, text])
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), model.decode(batch.column(ids))], names=[*names, text])
 
     return df.select(*names).mapInArrow(run, T.StructType([*kept, T.StructField(text, T.StringType())]))
