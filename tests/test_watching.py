@@ -8,6 +8,7 @@ import tempfile
 from liftledger import schemas
 from liftledger.operators.joins import latest_before
 from liftledger.streaming import budgets, outages
+from liftledger.streaming.counters import PARTIALS, SEEN
 
 START = dt.datetime(2025, 3, 1)
 
@@ -76,3 +77,15 @@ def test_latest_before_is_strictly_earlier(spark):
     got = latest_before(spark.createDataFrame(points, "k string, t int, n int"), spark.createDataFrame(events, "k string, t int, v string"), "k", "t")
     want = [(*p, max((e for e in events if e[0] == p[0] and e[1] < p[1]), key=lambda e: e[1], default=None)) for p in points]
     assert sorted(((*r[:3], r[3] and tuple(r[3])) for r in map(tuple, got.collect())), key=str) == sorted(want, key=str)
+
+
+def test_each_day_gets_few_files(spark):
+    feed, work = (tempfile.mkdtemp(prefix="liftledger-files-") for _ in range(2))
+    days = 40
+    _deliver(spark, feed, [_click(n, n * 60, "CMP0001") for n in range(24 * days)], "sessions")
+    campaigns = spark.createDataFrame([("CMP0001", "email", "made up", START.date(), START.date(), 0.1, 1.0, 0.5)], schemas.CAMPAIGNS)
+    assert budgets.watch_budgets(spark, feed, campaigns, f"{work}/tables", f"{work}/checkpoint").first()["clicks"] == 24 * days
+    for table in (SEEN, PARTIALS):
+        files = spark.read.parquet(f"{work}/tables/{table}").inputFiles()
+        # A range of days may end within a day, so some days have two.
+        assert days <= len(files) < 2 * days, table
