@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from liftledger import jobs
 from liftledger.plans import maintenance
 from liftledger.sources.store import TableStore
 from liftledger.sources.tables import InputTables
@@ -116,3 +117,12 @@ def test_registered_reach_matches_brute_force(spark):
         LEFT JOIN v ON ch.channel IS NOT NULL AND v.channel = c.channel AND c.start_date <= v.day AND v.day <= c.end_date
         GROUP BY 1""").fetchall())
     assert got == want
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark):
+    folder, work = (tempfile.mkdtemp(prefix="liftledger-backlog-") for _ in range(2))
+    visits = spark.range(70, numPartitions=70).selectExpr(
+        "id as visit_key", "timestamp_ntz'2025-03-01 10:00:00' as timestamp", "timestamp_ntz'2025-03-01 10:01:00' as received_at", "'email' as channel", "false as converted")
+    visits.write.parquet(f"{folder}/visits.parquet")
+    assert jobs.stream_channel_daily(spark, folder, work).first()["visits"] == 70
+    assert spark.read.parquet(f"{work}/tables/{counters.PARTIALS}").select("batch").distinct().count() == 1
